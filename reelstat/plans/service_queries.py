@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import keyed_state
+from reelstat.plans import kv_state
+from reelstat.session import work_location
 from reelstat.sources.readers import read_table
 
 
@@ -43,3 +45,11 @@ def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total hits per counter."""
     return keyed_state.count_by_key(read_table(spark, tables_dir, "counter_hits"))
+
+
+def rebuilt_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the state table from the whole set-request log; read it back."""
+    base = work_location(spark, "kv-state")
+    return kv_state.rebuild_state(
+        spark, read_table(spark, tables_dir, "kv_writes"), f"{base}/state", f"{base}/rejected"
+    )

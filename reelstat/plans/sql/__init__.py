@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file is written against views named like the tables.
 Files starting with ``_`` are shared pieces; :func:`load` expands the
 placeholders ``{standard_listings}``, ``{clean_standard}``, ``{tags_clean}``,
-``{standard_feed}``, ``{clean_feed}``, ``{tags_feed}``, ``{round3(expr)}``,
+``{standard_feed}``, ``{clean_feed}``, ``{tags_feed}``, ``{analysis_outputs}``, ``{round3(expr)}``,
 ``{round4(expr)}``, ``{missing(column)}``, ``{words(table, column)}`` and
 ``{words_by_file(table, column)}``.
 """
@@ -36,8 +36,14 @@ def _expand(sql: str) -> str:
         "tags_clean": _piece("tags").replace("{source}", "clean"),
         "tags_feed": _piece("tags").replace("{source}", "feed_clean"),
     }
-    for name, text in pieces.items():
-        sql = sql.replace("{" + name + "}", text)
+    pieces["analysis_outputs"] = (
+        _piece("analysis_outputs")
+        .replace("WITH clean AS", "clean AS", 1)
+        .replace("{clean_standard}", pieces["clean_standard"])
+        .replace("{tags_clean}", pieces["tags_clean"])
+    )
+    for name in ("analysis_outputs", *pieces):
+        sql = sql.replace("{" + name + "}", pieces[name])
 
     def call(match: re.Match) -> str:
         fn, arg = match.group(1), match.group(2)

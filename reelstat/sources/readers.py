@@ -43,6 +43,7 @@ def read_catalog_csv(
     path: str,
     schema: StructType | str | None = None,
     multi_line: bool = True,
+    empty_as_null: bool = False,
 ) -> DataFrame:
     """Read headed CSV: quoted fields, doubled quotes, records spanning lines.
 
@@ -50,6 +51,10 @@ def read_catalog_csv(
     types and no inference pass runs; without it every column is read as
     text, which loses nothing.  ``multi_line=False`` makes large single files
     splittable when no record spans lines.
+
+    An unquoted empty field is NULL and a quoted one (``""``) is the empty
+    string, the way Spark writes them; ``empty_as_null=True`` reads both as
+    NULL.
     """
     reader = (
         spark.read.option("header", True)
@@ -62,6 +67,9 @@ def read_catalog_csv(
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
     )
+    if not empty_as_null:
+        # A null marker that never occurs in text: only a truly empty field is NULL.
+        reader = reader.option("nullValue", "\u0000")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -97,11 +105,29 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as one row per line, column ``value``.
 
     Only a line feed ends a line (a trailing carriage return stays in the
-    value); files are split across tasks at line boundaries.
+    value); files are split across tasks at line boundaries.  Sub-folders
+    are read too, and folder names never become columns.
     """
-    return spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(path)
+    return (
+        spark.read.option("lineSep", "\n")
+        .option("encoding", "UTF-8")
+        .option("recursiveFileLookup", True)
+        .text(path)
+    )
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def inventory(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For each path: the format chosen from it and the number of rows read.
+
+    One small count job per path; the result has one row per path.
+    """
+    rows = []
+    for path in paths:
+        fmt = format_for_path(path)
+        rows.append((path, fmt, read_dataset(spark, path, fmt=fmt).count()))
+    return spark.createDataFrame(rows, "path string, format string, row_count bigint")
