@@ -104,7 +104,8 @@ def split_tags(c: Column | str, placeholder: str = "Unknown") -> Column:
 def split_words(c: Column | str) -> Column:
     """The words of a line: maximal runs of non-white-space characters.
 
-    Case and punctuation are kept; NULL and blank lines give an empty array.
+    Case and punctuation are kept; a blank line gives an empty array and NULL
+    gives NULL, so neither yields a word when exploded.
     """
     parts = F.split(_as_column(c), WORD_SEPARATORS, -1)
     return F.filter(parts, lambda w: w != "")
