@@ -68,23 +68,25 @@ def key_lookup(reads: DataFrame, state: DataFrame) -> DataFrame:
     return keys.join(state.select("kv_key", "kv_value"), "kv_key", "left")
 
 
-def value_at_read(writes: DataFrame, reads: DataFrame) -> DataFrame:
-    """Replay get requests: each read's value as of its own ``ts``.
-
-    The value is that of the latest valid write to the exact key with
-    ``ts <=`` the read's ``ts`` (ties on ``ts`` go to the greater
-    ``write_id``), NULL before the key's first write.  This is an as-of join,
-    computed as one ordered scan over writes and reads together: within a key,
-    events are ordered by ``(ts, kind, id)`` with writes before reads at equal
-    ``ts``, and each read takes the last write value seen so far.
-    """
+def kv_events(writes: DataFrame, reads: DataFrame) -> DataFrame:
+    """Valid writes and reads as one event table ordered within a key by
+    ``(ts, kind, event_id)``: kind 0 (write) sorts before kind 1 (read) at
+    equal ``ts``, so a write counts for a read in the same instant."""
     w = valid_writes(writes).select(
         "kv_key", "ts", F.lit(0).alias("kind"), F.col("write_id").alias("event_id"), "kv_value"
     )
     r = reads.select(
-        "kv_key", "ts", F.lit(1).alias("kind"), F.col("read_id").alias("event_id"), F.lit(None).cast("string").alias("kv_value")
+        "kv_key",
+        "ts",
+        F.lit(1).alias("kind"),
+        F.col("read_id").alias("event_id"),
+        F.lit(None).cast("string").alias("kv_value"),
     )
-    events = w.unionByName(r)
+    return w.unionByName(r)
+
+
+def reads_as_of(events: DataFrame) -> DataFrame:
+    """Each read event of :func:`kv_events` with the last write value before it."""
     scanned = last_value_within_groups(
         events, ["kv_key"], ["ts", "kind", "event_id"], "kv_value", "value_at", distinct=True
     )
@@ -93,6 +95,19 @@ def value_at_read(writes: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
+def value_at_read(writes: DataFrame, reads: DataFrame) -> DataFrame:
+    """Replay get requests: each read's value as of its own ``ts``.
+
+    The value is that of the latest valid write to the exact key with
+    ``ts <=`` the read's ``ts`` (ties on ``ts`` go to the greater
+    ``write_id``), NULL before the key's first write.  This is an as-of join,
+    computed as one ordered scan over writes and reads together: each read
+    takes the last write value seen so far in its key.  A read delivered twice
+    gives one row.
+    """
+    return reads_as_of(kv_events(writes, reads))
+
+
 def count_by_key(hits: DataFrame, key: str = "counter", id_col: str = "hit_id") -> DataFrame:
     """Hits per counter: distinct ``hit_id`` values, so copies count once.
 

@@ -1,6 +1,9 @@
 """Keyed tables on plain Parquet that can be updated in place by key.
 
-A keyed table is partitioned into ``bucket=<n>`` folders by a hash of its key.
+A keyed table is partitioned into ``bucket=<n>`` folders by a hash of its key;
+the number of buckets is fixed when the table is created (by default the
+session's shuffle partitions, so it follows how the cluster is sized) and is
+recorded in a ``_BUCKETS_<n>`` marker file that later upserts read.
 An upsert reads only the buckets its updates touch, merges them with the
 updates, pins the merge with a checkpoint (so the rewrite no longer depends
 on the files it replaces) and overwrites just those buckets with Spark's
@@ -15,23 +18,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.session import checkpoint_location
+from reelstat.session import checkpoint_location, default_parallelism
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
+_MARKER = "_BUCKETS_"
+
+
+class BucketMismatch(ValueError):
+    """An upsert asked for a bucket count other than the table's."""
 
 
 def bucket_of(key_cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key_cols]), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_path(spark, path)
     return fs.exists(hadoop_path)
 
 
+def table_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count recorded with the table, None if it has no marker."""
+    fs, _ = _fs_path(spark, path)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}*"))
+    if not found:
+        return None
+    return int(found[0].getPath().getName()[len(_MARKER):])
+
+
+def _mark(spark: SparkSession, path: str, buckets: int) -> None:
+    fs, _ = _fs_path(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}{buckets}"), True).close()
+
+
+def _resolve_buckets(spark: SparkSession, path: str, requested: int | None) -> int:
+    recorded = table_buckets(spark, path) if table_exists(spark, path) else None
+    if recorded is not None:
+        if requested is not None and requested != recorded:
+            raise BucketMismatch(f"{path} has {recorded} buckets, not {requested}")
+        return recorded
+    return requested or default_parallelism(spark)
+
+
 def _newest_per_key(rows: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"__v_{c}") for c in value_cols]))
     picked = rows.groupBy(*key_cols).agg(best.alias("__best"))
@@ -44,8 +79,10 @@ def _newest_per_key(rows: DataFrame, key_cols: Sequence[str], order_cols: Sequen
     return picked.select(*out)
 
 
-def write_keyed_table(df: DataFrame, path: str, key_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+def write_keyed_table(df: DataFrame, path: str, key_cols: Sequence[str], buckets: int | None = DEFAULT_BUCKETS) -> None:
     """Write ``df`` (one row per key) as a keyed table, replacing the whole table."""
+    spark = df.sparkSession
+    buckets = buckets or default_parallelism(spark)
     (
         df.withColumn(BUCKET, bucket_of(key_cols, buckets))
         .repartition(BUCKET)
@@ -53,6 +90,7 @@ def write_keyed_table(df: DataFrame, path: str, key_cols: Sequence[str], buckets
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    _mark(spark, path, buckets)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +104,7 @@ def upsert(
     updates: DataFrame,
     key_cols: Sequence[str],
     order_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path`` (created if absent).
 
@@ -74,13 +112,15 @@ def upsert(
     greatest in those columns (so a late, older update changes nothing);
     without, an update replaces the stored row.  Several updates of one key
     in ``updates`` are reduced the same way (without ``order_cols`` they must
-    be one per key).
+    be one per key).  ``buckets`` only matters when the table is created.
     """
+    exists = table_exists(spark, path)
+    buckets = _resolve_buckets(spark, path, buckets)
     columns = [c for c in updates.columns]
     value_cols = [c for c in columns if c not in key_cols]
     fresh = updates.select(*columns, F.lit(1).alias("__src"))
     merge_order = list(order_cols) if order_cols else ["__src"]
-    if table_exists(spark, path):
+    if exists:
         touched = fresh.select(bucket_of(key_cols, buckets).alias(BUCKET)).distinct()
         stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi").select(*columns, F.lit(0).alias("__src"))
         candidates = stored.unionByName(fresh)
@@ -88,8 +128,10 @@ def upsert(
         candidates = fresh
     merged = _newest_per_key(candidates, key_cols, merge_order, value_cols + (["__src"] if order_cols else []))
     merged = merged.select(*columns).withColumn(BUCKET, bucket_of(key_cols, buckets))
-    checkpoint_location(spark)
-    merged = merged.checkpoint(eager=True)
+    if exists:
+        # The merge reads the buckets it is about to replace: pin it first.
+        checkpoint_location(spark)
+        merged = merged.checkpoint(eager=True)
     (
         merged.repartition(BUCKET)
         .write.mode("overwrite")
@@ -97,3 +139,5 @@ def upsert(
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    if not exists:
+        _mark(spark, path, buckets)

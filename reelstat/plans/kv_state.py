@@ -22,7 +22,7 @@ def rebuild_state(
     writes: DataFrame,
     state_path: str,
     quarantine_path: str | None = None,
-    buckets: int = keyed_tables.DEFAULT_BUCKETS,
+    buckets: int | None = keyed_tables.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Replace the state table with the replay of the whole log; return it read back."""
     if quarantine_path:
@@ -36,7 +36,7 @@ def upsert_state(
     spark: SparkSession,
     state_path: str,
     batch_writes: DataFrame,
-    buckets: int = keyed_tables.DEFAULT_BUCKETS,
+    buckets: int | None = keyed_tables.DEFAULT_BUCKETS,
 ) -> None:
     """Merge a batch of set requests into the state table in place.
 

@@ -27,7 +27,7 @@ def start_kv_state_stream(
     state_path: str,
     checkpoint: str,
     available_now: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     name: str | None = None,
 ) -> StreamingQuery:
     """Keep the key-value state table current from a stream of set requests.
@@ -89,7 +89,7 @@ def start_visit_count_stream(
     totals_path: str,
     checkpoint: str,
     available_now: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     name: str | None = None,
 ) -> StreamingQuery:
     """Keep per-counter hit totals current from a stream of hits.
@@ -107,7 +107,7 @@ def start_hits_per_minute_stream(
     table_path: str,
     checkpoint: str,
     available_now: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     name: str | None = None,
 ) -> StreamingQuery:
     """Keep hits per minute current from a stream of hits, late hits included."""

@@ -82,3 +82,48 @@ def test_kv_state_stream_equals_batch(spark, scratch):
     )
     got = sorted(tuple(r) for r in kv_state.read_state(spark, path).collect())
     assert got == sorted(tuple(r) for r in keyed_state.latest_by_key(writes).collect())
+
+
+def test_hit_numbers_stream_equals_batch(spark, scratch):
+    from reelstat.streaming import replay_streams
+
+    hits = _hits(spark, seed=9)
+    path = f"{scratch}/numbers"
+    _run_in_two_parts(
+        spark, hits, scratch,
+        lambda s, cp: replay_streams.start_hit_numbers_stream(
+            spark, s, path, f"{scratch}/log", cp, available_now=True, buckets=4
+        ),
+    )
+    got = sorted(tuple(r) for r in keyed_tables.read_keyed_table(spark, path).select("hit_id", "counter", "ts", "visit_number").collect())
+    assert got == sorted(tuple(r) for r in keyed_state.running_count(hits).collect())
+
+
+def test_read_answers_stream_sees_late_writes(spark, scratch):
+    from reelstat.streaming import replay_streams
+
+    rng = random.Random(13)
+    writes, reads = [], []
+    for i in range(200):
+        ts = T0 + dt.timedelta(seconds=rng.randint(0, 100))
+        late = dt.timedelta(hours=5) if rng.random() < 0.2 else dt.timedelta(seconds=1)
+        value = None if rng.random() < 0.1 else f"v{i}"
+        writes.append((i, ts, f"k{rng.randint(0, 4)}", value, ts + late))
+    for i in range(200):
+        ts = T0 + dt.timedelta(seconds=rng.randint(0, 120))
+        reads.append((1000 + i, ts, rng.choice(["k0", "k1", "k2", "k3", "k4", "K1"]), ts + dt.timedelta(seconds=2)))
+    w = spark.createDataFrame(writes, "write_id long, ts timestamp, kv_key string, kv_value string, received_at timestamp")
+    r = spark.createDataFrame(reads, "read_id long, ts timestamp, kv_key string, received_at timestamp")
+    w_rows, r_rows = w.orderBy("received_at").collect(), r.orderBy("received_at").collect()
+    answers = f"{scratch}/answers"
+    for part in (slice(0, 100), slice(100, 200)):
+        spark.createDataFrame(w_rows[part], w.schema).coalesce(1).write.mode("append").parquet(f"{scratch}/w")
+        spark.createDataFrame(r_rows[part], r.schema).coalesce(1).write.mode("append").parquet(f"{scratch}/r")
+        replay_streams.start_read_answers_stream(
+            spark,
+            spark.readStream.schema(w.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/w"),
+            spark.readStream.schema(r.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/r"),
+            answers, f"{scratch}/log", f"{scratch}/checkpoint", available_now=True, buckets=4,
+        ).awaitTermination()
+    got = sorted(tuple(x) for x in keyed_tables.read_keyed_table(spark, answers).select("read_id", "kv_key", "ts", "kv_value").collect())
+    assert got == sorted(tuple(x) for x in keyed_state.value_at_read(w, r).collect())
