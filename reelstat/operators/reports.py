@@ -127,15 +127,19 @@ def rank_in_genre(tags: DataFrame) -> DataFrame:
     )
 
 
-def genre_top_k_with_stats(tags: DataFrame, k: int = 3) -> DataFrame:
+def genre_top_k_with_stats(tags: DataFrame, k: int = 3, stats: DataFrame | None = None) -> DataFrame:
     """The top ``k`` tag rows of each genre with the genre's count and mean attached.
 
-    The statistics cover all of the genre's tag rows.  Both inputs of the
-    join are at most one row per genre (times k), whatever the data size.
+    The statistics cover all of the genre's tag rows; pass ``stats``
+    (``genre, genre_movie_count, genre_avg_rating``) when they are already
+    computed, to save a pass over the tag rows.  Both inputs of the join are
+    at most one row per genre (times k), whatever the data size.
     """
     top = top_k_per_group(tags, ["genre"], listing_order(*RANK_TIE_BREAKERS), k, "rank_in_genre")
+    if stats is None:
+        stats = genre_stats(tags)
     return (
-        top.join(genre_stats(tags), "genre", "left")
+        top.join(stats, "genre", "left")
         .select(
             "genre",
             F.col("rank_in_genre").cast("int").alias("rank_in_genre"),

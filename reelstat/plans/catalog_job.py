@@ -81,14 +81,36 @@ def _profile(raw: DataFrame, header_overrides=None) -> tuple[dict, dict, dict]:
     return raw_missing, std_missing, audit
 
 
-def _report_frames(clean_catalog: DataFrame) -> dict[str, DataFrame]:
+def _write_reports(spark: SparkSession, clean_catalog: DataFrame, output_path: str | None) -> dict[str, int]:
+    """Write the four reports; q4's genre statistics are read from the saved q1.
+
+    Without an output location the reports are computed and nothing is
+    written.  Returns rows written per report.
+    """
     tags = cleaning.explode_genres(clean_catalog)
-    return {
-        Q1: reports.genre_summary(tags),
-        Q2: reports.top_movies(clean_catalog, 10),
-        Q3: reports.year_trend(clean_catalog, exact=False),
-        Q4: reports.genre_top_k_with_stats(tags, 3),
-    }
+    summary = reports.genre_summary(tags)
+    written: dict[str, int] = {}
+    q1_path = sinks.write_single_csv(summary, output_path, Q1)
+    if q1_path is None:
+        for frame in (summary, reports.top_movies(clean_catalog, 10), reports.year_trend(clean_catalog, exact=False),
+                      reports.genre_top_k_with_stats(tags, 3)):
+            frame.collect()
+        return written
+    saved_summary = read_catalog_csv(spark, q1_path, summary.schema)
+    written[Q1] = saved_summary.count()
+    stats = saved_summary.select(
+        "genre",
+        F.col("movie_count").alias("genre_movie_count"),
+        F.col("avg_rating").alias("genre_avg_rating"),
+    )
+    for name, frame in (
+        (Q2, reports.top_movies(clean_catalog, 10)),
+        (Q3, reports.year_trend(clean_catalog, exact=False)),
+        (Q4, reports.genre_top_k_with_stats(tags, 3, stats=stats)),
+    ):
+        path = sinks.write_single_csv(frame, output_path, name)
+        written[name] = read_catalog_csv(spark, path, frame.schema).count()
+    return written
 
 
 def run_catalog_analysis(
@@ -124,15 +146,9 @@ def run_catalog_analysis(
 
     summary = [r.asDict() for r in profiling.numeric_summary(clean).collect()]
     result = CatalogAnalysis(raw_missing, std_missing, audit, summary)
-    frames = _report_frames(clean)
     if cleaned_path is not None:
         result.outputs[CLEANED] = spark.read.parquet(cleaned_path).count()
-        for name, frame in frames.items():
-            path = sinks.write_single_csv(frame, output_path, name)
-            result.outputs[name] = read_catalog_csv(spark, path, frame.schema).count()
-    else:
-        for frame in frames.values():
-            frame.collect()
+    result.outputs.update(_write_reports(spark, clean, output_path))
     if cached is not None:
         cached.unpersist()
     return result
