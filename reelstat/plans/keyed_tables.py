@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelstat.session import checkpoint_location, default_parallelism
 
 BUCKET = "bucket"
+DAY = "day"
 DEFAULT_BUCKETS = None
 _MARKER = "_BUCKETS_"
 
@@ -33,6 +34,19 @@ def bucket_of(key_cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key_cols]), F.lit(buckets)).cast("int")
 
 
+def day_of(ts: Column | str) -> Column:
+    """UTC day number of a timestamp (days since 1970-01-01), whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+
+
+def _partitioned(df: DataFrame, bucket_cols: Sequence[str], buckets: int, day_col: str | None) -> DataFrame:
+    out = df.withColumn(BUCKET, bucket_of(bucket_cols, buckets))
+    if day_col:
+        out = out.withColumn(DAY, day_of(day_col))
+    return out
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -94,8 +108,43 @@ def write_keyed_table(df: DataFrame, path: str, key_cols: Sequence[str], buckets
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The table's rows without the partition columns."""
+    return spark.read.parquet(path).drop(BUCKET, DAY)
+
+
+def read_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """The table's rows with their ``bucket`` (and ``day``) columns, for pruning."""
+    return spark.read.parquet(path)
+
+
+def append_batch(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    bucket_cols: Sequence[str],
+    day_col: str,
+    batch_id: int,
+    buckets: int | None = DEFAULT_BUCKETS,
+) -> int:
+    """Append one micro-batch to a log partitioned by (bucket, day, batch_id).
+
+    Writing the same batch again replaces its own partitions, so a replayed
+    batch is not logged twice.  Returns the log's bucket count.
+    """
+    exists = table_exists(spark, path)
+    buckets = _resolve_buckets(spark, path, buckets)
+    (
+        _partitioned(rows, bucket_cols, buckets, day_col)
+        .withColumn("batch_id", F.lit(batch_id))
+        .repartition(BUCKET, DAY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET, DAY, "batch_id")
+        .parquet(path)
+    )
+    if not exists:
+        _mark(spark, path, buckets)
+    return buckets
 
 
 def upsert(
@@ -105,6 +154,8 @@ def upsert(
     key_cols: Sequence[str],
     order_cols: Sequence[str] = (),
     buckets: int | None = DEFAULT_BUCKETS,
+    bucket_cols: Sequence[str] | None = None,
+    day_col: str | None = None,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path`` (created if absent).
 
@@ -113,7 +164,14 @@ def upsert(
     without, an update replaces the stored row.  Several updates of one key
     in ``updates`` are reduced the same way (without ``order_cols`` they must
     be one per key).  ``buckets`` only matters when the table is created.
+
+    Rows are bucketed by ``bucket_cols`` (default: the key), which must be
+    fixed for a key; with ``day_col`` the table is further partitioned by the
+    UTC day of that timestamp column, so an upsert rewrites only the
+    (bucket, day) partitions its rows fall in.
     """
+    bucket_cols = list(bucket_cols or key_cols)
+    part_cols = [BUCKET, DAY] if day_col else [BUCKET]
     exists = table_exists(spark, path)
     buckets = _resolve_buckets(spark, path, buckets)
     columns = [c for c in updates.columns]
@@ -121,22 +179,22 @@ def upsert(
     fresh = updates.select(*columns, F.lit(1).alias("__src"))
     merge_order = list(order_cols) if order_cols else ["__src"]
     if exists:
-        touched = fresh.select(bucket_of(key_cols, buckets).alias(BUCKET)).distinct()
-        stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi").select(*columns, F.lit(0).alias("__src"))
+        touched = _partitioned(fresh, bucket_cols, buckets, day_col).select(*part_cols).distinct()
+        stored = spark.read.parquet(path).join(touched, part_cols, "left_semi").select(*columns, F.lit(0).alias("__src"))
         candidates = stored.unionByName(fresh)
     else:
         candidates = fresh
     merged = _newest_per_key(candidates, key_cols, merge_order, value_cols + (["__src"] if order_cols else []))
-    merged = merged.select(*columns).withColumn(BUCKET, bucket_of(key_cols, buckets))
+    merged = _partitioned(merged.select(*columns), bucket_cols, buckets, day_col)
     if exists:
         # The merge reads the buckets it is about to replace: pin it first.
         checkpoint_location(spark)
         merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(BUCKET)
+        merged.repartition(*part_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*part_cols)
         .parquet(path)
     )
     if not exists:

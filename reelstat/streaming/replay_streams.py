@@ -2,35 +2,30 @@
 time, and hits numbered by their time.
 
 A late write changes the value every later read of its key saw; a late hit
-shifts the number of every later hit of its counter.  Each micro-batch
-therefore (1) appends its records to an event log, one folder per batch id, so
-a replayed batch overwrites its own folder; (2) recomputes, from the log, the
-keys the batch touched, with the batch-independent skew-safe scans; and (3)
-replaces in a keyed answer table only the rows that can have changed: new
-records and those at or after the earliest new record of their key.  The
-answer table is always what a batch replay of everything received so far
-would give.
+shifts the number of every later hit of its counter.  Each micro-batch finds,
+per touched key, its earliest new record ("first"), and recomputes only the
+tail of that key from first onwards, starting from a carry-in taken from the
+stored rows before first: the last write before it, or the number of the last
+hit before it.  Tables are partitioned by (key bucket, UTC day), so reading
+the tail and rewriting the changed rows touch only the buckets of touched keys
+and the days from first onwards; the carry-in is a column-pruned aggregate
+over earlier days of those buckets.
+
+Every table is derived from its own previous contents plus the batch, so a
+micro-batch replayed after a failure recomputes and rewrites the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.operators import keyed_state
 from reelstat.plans import keyed_tables
-from reelstat.plans.keyed_tables import DEFAULT_BUCKETS
-
-BATCH = "batch_id"
-
-
-def _append_to_log(batch: DataFrame, log_path: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/{BATCH}={batch_id}")
-
-
-def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).drop(BATCH)
+from reelstat.plans.keyed_tables import BUCKET, DAY, DEFAULT_BUCKETS, bucket_of, day_of
+from reelstat.session import default_parallelism
 
 
 def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
@@ -42,6 +37,31 @@ def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, name:
     return writer.start()
 
 
+def _event_key(ts: str, kind: Column, event_id: str) -> Column:
+    return F.struct(F.col(ts).alias("ts"), kind.cast("int").alias("kind"), F.col(event_id).alias("event_id"))
+
+
+def _firsts(new: DataFrame, key: str, first: Column, buckets: int) -> tuple[DataFrame, dict]:
+    """Earliest new record per touched key, with its bucket and day, and the
+    pruning bounds over all of them (touched buckets are at most ``buckets``)."""
+    starts = (
+        new.groupBy(key)
+        .agg(F.min(first).alias("__first"))
+        .withColumn("__first_day", day_of(F.col("__first.ts")))
+        .withColumn(BUCKET, bucket_of([key], buckets))
+    )
+    bounds = starts.agg(
+        F.min("__first_day").alias("min_day"),
+        F.max("__first_day").alias("max_day"),
+        F.collect_set(BUCKET).alias("buckets"),
+    ).first()
+    return starts, bounds.asDict()
+
+
+def _touched(stored: DataFrame, bounds: dict) -> DataFrame:
+    return stored.where(F.col(BUCKET).isin(bounds["buckets"]))
+
+
 def start_read_answers_stream(
     spark: SparkSession,
     writes: DataFrame,
@@ -55,27 +75,53 @@ def start_read_answers_stream(
 ) -> StreamingQuery:
     """Answer streaming get requests with the value their key held at their time.
 
-    ``answers_path`` is a keyed table (``read_id, kv_key, ts, kv_value``); a
-    write that arrives after reads it precedes in ``ts`` revises their rows.
+    ``answers_path`` is a keyed table (``read_id, kv_key, ts, kv_value``);
+    ``log_path`` keeps the accepted writes.  A write that arrives after reads
+    it precedes in ``ts`` revises their rows.
     """
     events = keyed_state.kv_events(writes, reads)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _append_to_log(batch, log_path, batch_id)
-        batch = spark.read.parquet(f"{log_path.rstrip('/')}/{BATCH}={batch_id}")
-        starts = batch.groupBy("kv_key").agg(
-            F.min(F.when(F.col("kind") == 0, F.col("ts"))).alias("__first_write")
+        new = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        n = keyed_tables.append_batch(
+            spark,
+            log_path,
+            new.where(F.col("kind") == 0).select("kv_key", "ts", F.col("event_id").alias("write_id"), "kv_value"),
+            ["kv_key"],
+            "ts",
+            batch_id,
+            buckets,
+        )
+        starts, bounds = _firsts(new, "kv_key", _event_key("ts", F.col("kind"), "event_id"), n)
+        if bounds["min_day"] is None:
+            new.unpersist()
+            return
+        firsts = starts.select("kv_key", "__first")
+        log = _touched(keyed_tables.read_partitions(spark, log_path), bounds).join(firsts, "kv_key")
+        write_key = _event_key("ts", F.lit(0), "write_id")
+        carry = (
+            log.where((F.col(DAY) <= bounds["max_day"]) & (write_key < F.col("__first")))
+            .groupBy("kv_key")
+            .agg(F.max(F.struct("ts", "write_id", "kv_value")).alias("c"))
+            .select("kv_key", "c.ts", F.lit(0).alias("kind"), F.col("c.write_id").alias("event_id"), "c.kv_value")
         )
-        history = _read_log(spark, log_path).join(starts.select("kv_key"), "kv_key", "left_semi")
-        answered = keyed_state.reads_as_of(history)
-        new_reads = batch.where(F.col("kind") == 1).select(F.col("event_id").alias("read_id")).distinct()
-        changed = (
-            answered.join(starts, "kv_key")
-            .join(new_reads.withColumn("__new", F.lit(True)), "read_id", "left")
-            .where(F.col("__new") | (F.col("ts") >= F.col("__first_write")))
-            .select("read_id", "kv_key", "ts", "kv_value")
+        tail_writes = log.where((F.col(DAY) >= bounds["min_day"]) & (write_key >= F.col("__first"))).select(
+            "kv_key", "ts", F.lit(0).alias("kind"), F.col("write_id").alias("event_id"), "kv_value"
         )
-        keyed_tables.upsert(spark, answers_path, changed, ["read_id"], (), buckets)
+        tail = carry.unionByName(tail_writes).unionByName(new.where(F.col("kind") == 1))
+        if keyed_tables.table_exists(spark, answers_path):
+            stored_reads = (
+                _touched(keyed_tables.read_partitions(spark, answers_path), bounds)
+                .where(F.col(DAY) >= bounds["min_day"])
+                .join(firsts, "kv_key")
+                .where(_event_key("ts", F.lit(1), "read_id") >= F.col("__first"))
+                .select("kv_key", "ts", F.lit(1).alias("kind"), F.col("read_id").alias("event_id"),
+                        F.lit(None).cast("string").alias("kv_value"))
+            )
+            tail = tail.unionByName(stored_reads)
+        answered = keyed_state.reads_as_of(tail)
+        keyed_tables.upsert(spark, answers_path, answered, ["read_id"], (), n, bucket_cols=["kv_key"], day_col="ts")
+        new.unpersist()
 
     return _start(events, sink, checkpoint, available_now, name)
 
@@ -84,7 +130,6 @@ def start_hit_numbers_stream(
     spark: SparkSession,
     hits: DataFrame,
     numbers_path: str,
-    log_path: str,
     checkpoint: str,
     available_now: bool = False,
     buckets: int | None = DEFAULT_BUCKETS,
@@ -92,22 +137,42 @@ def start_hit_numbers_stream(
 ) -> StreamingQuery:
     """Number streaming visit-counter hits by their time, late hits included.
 
-    ``numbers_path`` is a keyed table (``hit_id, counter, ts, visit_number``);
-    a late hit takes the number its ``ts`` gives it and renumbers the later
-    hits of its counter.
+    ``numbers_path`` is a keyed table (``hit_id, counter, ts, visit_number``)
+    partitioned by counter bucket and day; a late hit takes the number its
+    ``ts`` gives it and renumbers the later hits of its counter.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _append_to_log(batch.select("hit_id", "counter", "ts"), log_path, batch_id)
-        batch = spark.read.parquet(f"{log_path.rstrip('/')}/{BATCH}={batch_id}")
-        starts = batch.groupBy("counter").agg(F.min(F.struct("ts", "hit_id")).alias("__first"))
-        history = _read_log(spark, log_path).join(starts.select("counter"), "counter", "left_semi")
-        numbered = keyed_state.running_count(history)
-        changed = (
-            numbered.join(starts, "counter")
-            .where(F.struct("ts", "hit_id") >= F.col("__first"))
-            .select("hit_id", "counter", "ts", "visit_number")
+        new = batch.select("hit_id", "counter", "ts").persist(StorageLevel.MEMORY_AND_DISK)
+        exists = keyed_tables.table_exists(spark, numbers_path)
+        n = keyed_tables.table_buckets(spark, numbers_path) if exists else None
+        n = n or buckets or default_parallelism(spark)
+        hit_key = F.struct("ts", "hit_id")
+        starts, bounds = _firsts(new, "counter", hit_key, n)
+        if bounds["min_day"] is None:
+            new.unpersist()
+            return
+        firsts = starts.select("counter", "__first")
+        if exists:
+            stored = _touched(keyed_tables.read_partitions(spark, numbers_path), bounds).join(firsts, "counter")
+            base = (
+                stored.where((F.col(DAY) <= bounds["max_day"]) & (hit_key < F.col("__first")))
+                .groupBy("counter")
+                .agg(F.max("visit_number").alias("__base"))
+            )
+            tail = new.unionByName(
+                stored.where((F.col(DAY) >= bounds["min_day"]) & (hit_key >= F.col("__first"))).select(
+                    "hit_id", "counter", "ts"
+                )
+            )
+        else:
+            base = starts.select("counter", F.lit(0).cast("long").alias("__base"))
+            tail = new
+        numbered = keyed_state.running_count(tail).join(base, "counter", "left")
+        out = numbered.select(
+            "hit_id", "counter", "ts", (F.col("visit_number") + F.coalesce(F.col("__base"), F.lit(0))).alias("visit_number")
         )
-        keyed_tables.upsert(spark, numbers_path, changed, ["hit_id"], (), buckets)
+        keyed_tables.upsert(spark, numbers_path, out, ["hit_id"], (), n, bucket_cols=["counter"], day_col="ts")
+        new.unpersist()
 
     return _start(hits, sink, checkpoint, available_now, name)

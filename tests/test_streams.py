@@ -19,8 +19,9 @@ def _hits(spark, n=400, seed=3):
     rows = []
     for i in range(n):
         counter = "visit_count" if rng.random() < 0.4 else f"page:/movie/{rng.randint(1, 5)}"
-        ts = T0 + dt.timedelta(seconds=rng.randint(0, 600))
-        late = dt.timedelta(days=2) if rng.random() < 0.05 else dt.timedelta(seconds=1)
+        # Spread over four days; some hits arrive two days late, across day boundaries.
+        ts = T0 + dt.timedelta(seconds=rng.randint(0, 4 * 86400))
+        late = dt.timedelta(days=2) if rng.random() < 0.1 else dt.timedelta(seconds=1)
         rows.append((i, ts, counter, ts + late))
         if rng.random() < 0.05:
             rows.append((i, ts, counter, ts + late + dt.timedelta(seconds=5)))
@@ -91,9 +92,7 @@ def test_hit_numbers_stream_equals_batch(spark, scratch):
     path = f"{scratch}/numbers"
     _run_in_two_parts(
         spark, hits, scratch,
-        lambda s, cp: replay_streams.start_hit_numbers_stream(
-            spark, s, path, f"{scratch}/log", cp, available_now=True, buckets=4
-        ),
+        lambda s, cp: replay_streams.start_hit_numbers_stream(spark, s, path, cp, available_now=True, buckets=4),
     )
     got = sorted(tuple(r) for r in keyed_tables.read_keyed_table(spark, path).select("hit_id", "counter", "ts", "visit_number").collect())
     assert got == sorted(tuple(r) for r in keyed_state.running_count(hits).collect())
@@ -105,12 +104,12 @@ def test_read_answers_stream_sees_late_writes(spark, scratch):
     rng = random.Random(13)
     writes, reads = [], []
     for i in range(200):
-        ts = T0 + dt.timedelta(seconds=rng.randint(0, 100))
-        late = dt.timedelta(hours=5) if rng.random() < 0.2 else dt.timedelta(seconds=1)
+        ts = T0 + dt.timedelta(seconds=rng.randint(0, 3 * 86400))
+        late = dt.timedelta(days=1, hours=5) if rng.random() < 0.2 else dt.timedelta(seconds=1)
         value = None if rng.random() < 0.1 else f"v{i}"
         writes.append((i, ts, f"k{rng.randint(0, 4)}", value, ts + late))
     for i in range(200):
-        ts = T0 + dt.timedelta(seconds=rng.randint(0, 120))
+        ts = T0 + dt.timedelta(seconds=rng.randint(0, 3 * 86400 + 600))
         reads.append((1000 + i, ts, rng.choice(["k0", "k1", "k2", "k3", "k4", "K1"]), ts + dt.timedelta(seconds=2)))
     w = spark.createDataFrame(writes, "write_id long, ts timestamp, kv_key string, kv_value string, received_at timestamp")
     r = spark.createDataFrame(reads, "read_id long, ts timestamp, kv_key string, received_at timestamp")
