@@ -27,6 +27,11 @@ def _round(expr: str, digits: int) -> str:
     return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)), {digits}) AS DOUBLE)"
 
 
+def expand(sql: str) -> str:
+    """Expand the placeholders of a statement written against the table views."""
+    return _expand(sql)
+
+
 def _expand(sql: str) -> str:
     pieces = {
         "standard_listings": _piece("standard_listings"),
