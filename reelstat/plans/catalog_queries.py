@@ -192,6 +192,13 @@ def combined_genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.genre_summary(listing.unionByName(feed))
 
 
+def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per crawled movie id: its standardized latest crawl and crawl time."""
+    raw = raw_listings(spark, tables_dir)
+    standard = raw.select(*schema.standard_columns(raw), "crawled_at", "page_url")
+    return cleaning.latest_per_movie(standard)
+
+
 def synopsis_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies over the synopses of all crawled listings."""
     return text.word_counts(raw_listings(spark, tables_dir), text_col="synopsis")
