@@ -52,3 +52,15 @@ def test_top_k_keeps_k_per_group(spark):
     groups = {r.g for r in df.collect()}
     assert len(got) == sum(min(3, sum(1 for r in df.collect() if r.g == g)) for g in groups)
     assert max(r.r for r in got) == 3
+
+
+def test_hot_group_is_spread_over_partitions(spark):
+    from reelstat.operators.ranking import _PART, _range_sorted_and_pinned
+
+    df = spark.createDataFrame(_skewed_rows(6000, seed=1), "id int, g string, score double, value string")
+    pinned = _range_sorted_and_pinned(df, ["g"], ["id"], 8, False)
+    per_part = {r[_PART]: r["n"] for r in pinned.where(F.col("g") == "hot").groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
+    hot_rows = sum(per_part.values())
+    # The hot group holds about two thirds of all rows; no partition may hold all of it.
+    assert len(per_part) >= 4
+    assert max(per_part.values()) < hot_rows / 2
