@@ -39,7 +39,8 @@ def _session(app_name: str) -> tuple[SparkSession, bool]:
 
 def _finish(spark: SparkSession, owned: bool) -> int:
     if owned:
-        return _finish(spark, owned)
+        spark.stop()
+    return 0
 
 
 def _analysis(args: argparse.Namespace) -> int:
