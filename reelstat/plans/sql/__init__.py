@@ -4,7 +4,7 @@ Each ``<query>.sql`` file is written against views named like the tables.
 Files starting with ``_`` are shared pieces; :func:`load` expands the
 placeholders ``{standard_listings}``, ``{clean_standard}``, ``{tags_clean}``,
 ``{standard_feed}``, ``{clean_feed}``, ``{tags_feed}``, ``{analysis_outputs}``, ``{round3(expr)}``,
-``{round4(expr)}``, ``{missing(column)}``, ``{words(table, column)}`` and
+``{round4(expr)}``, ``{missing(column)}``, ``{header_mapping(table)}``, ``{words(table, column)}`` and
 ``{words_by_file(table, column)}``.
 """
 
@@ -56,13 +56,15 @@ def _expand(sql: str) -> str:
             return _round(arg, 3)
         if fn == "round4":
             return _round(arg, 4)
+        if fn == "header_mapping":
+            return _piece("header_mapping").replace("{table}", arg.strip())
         if fn == "missing":
             return _round(f"AVG(CASE WHEN {arg} IS NULL OR trim(CAST({arg} AS VARCHAR), ' ') = '' THEN 1 ELSE 0 END)", 4)
         table, column = (a.strip() for a in arg.split(","))
         keep = "file_name," if fn == "words_by_file" else ""
         return _piece("words").replace("{keep}", keep).replace("{text}", column).replace("{table}", table)
 
-    return re.sub(r"\{(round3|round4|missing|words|words_by_file)\(((?:[^(){}]|\([^(){}]*\))*)\)\}", call, sql)
+    return re.sub(r"\{(round3|round4|missing|header_mapping|words|words_by_file)\(((?:[^(){}]|\([^(){}]*\))*)\)\}", call, sql)
 
 
 def available() -> list[str]:
