@@ -131,3 +131,17 @@ def running_count(hits: DataFrame, key: str = "counter", id_col: str = "hit_id")
         hits.select(id_col, key, "ts"), [key], ["ts", id_col], out_col="visit_number", distinct=True
     )
     return numbered.select(id_col, key, "ts", "visit_number")
+
+
+def daily_totals(hits: DataFrame, key: str = "counter", id_col: str = "hit_id") -> DataFrame:
+    """Hits per counter per UTC day of ``ts``: distinct ``hit_id`` values.
+
+    The day is computed from the instant, not from the session time zone.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    return (
+        hits.select(key, id_col, "ts")
+        .dropDuplicates([id_col])
+        .groupBy(key, day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )

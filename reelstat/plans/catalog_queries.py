@@ -199,6 +199,29 @@ def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.latest_per_movie(standard)
 
 
+def listing_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies both crawled and in the partner feed: latest crawled score and votes
+    beside the feed's, with their differences (crawled minus feed).
+
+    Both sides hold one row per movie id (latest crawl; feed ids are unique),
+    so the join is a plain equi-join without hot keys.
+    """
+    listings = latest_listings(spark, tables_dir)
+    feed = standard_feed(spark, tables_dir).select(
+        "movie_id", F.col("rating").alias("feed_rating"), F.col("votes").alias("feed_votes")
+    )
+    return listings.join(feed, "movie_id").select(
+        "movie_id",
+        F.col("rating").alias("listing_rating"),
+        "feed_rating",
+        (F.col("rating") - F.col("feed_rating")).alias("rating_diff"),
+        F.col("votes").alias("listing_votes"),
+        "feed_votes",
+        (F.col("votes") - F.col("feed_votes")).alias("votes_diff"),
+        "crawled_at",
+    )
+
+
 def synopsis_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies over the synopses of all crawled listings."""
     return text.word_counts(raw_listings(spark, tables_dir), text_col="synopsis")

@@ -47,6 +47,11 @@ def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_state.count_by_key(read_table(spark, tables_dir, "counter_hits"))
 
 
+def counter_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per counter per UTC day."""
+    return keyed_state.daily_totals(read_table(spark, tables_dir, "counter_hits"))
+
+
 def rebuilt_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the state table from the whole set-request log; read it back."""
     base = work_location(spark, "kv-state")

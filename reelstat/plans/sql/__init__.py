@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file is written against views named like the tables.
 Files starting with ``_`` are shared pieces; :func:`load` expands the
 placeholders ``{standard_listings}``, ``{clean_standard}``, ``{tags_clean}``,
-``{standard_feed}``, ``{clean_feed}``, ``{tags_feed}``, ``{analysis_outputs}``, ``{round3(expr)}``,
+``{standard_feed}``, ``{clean_feed}``, ``{tags_feed}``, ``{analysis_outputs}``, ``{latest_listings}``, ``{round3(expr)}``,
 ``{round4(expr)}``, ``{missing(column)}``, ``{header_mapping(table)}``, ``{words(table, column)}`` and
 ``{words_by_file(table, column)}``.
 """
@@ -47,6 +47,7 @@ def _expand(sql: str) -> str:
         .replace("{clean_standard}", pieces["clean_standard"])
         .replace("{tags_clean}", pieces["tags_clean"])
     )
+    pieces["latest_listings"] = (_HERE / "latest_listings.sql").read_text(encoding="utf-8")
     for name in ("analysis_outputs", *pieces):
         sql = sql.replace("{" + name + "}", pieces[name])
 
