@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.operators import cleaning, reports
+from reelstat.operators import reports
 from reelstat.plans import benchmark
 from reelstat.plans.catalog_job import CLEANED, Q1, outputs_frame, run_catalog_analysis
 from reelstat.plans.catalog_queries import clean_listings, listing_tags
@@ -54,7 +54,3 @@ def genre_means_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return benchmark.record_frame(spark, record)
 
-
-def tags_of_saved_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Tag rows of a saved clean catalog (helper for notebooks)."""
-    return cleaning.explode_genres(spark.read.parquet(path))

@@ -79,3 +79,22 @@ def test_counters(spark):
     assert totals == {"page:/a": 3, "page:/a/": 1}
     numbers = {r.hit_id: r.visit_number for r in keyed_state.running_count(hits).collect()}
     assert numbers == {1: 1, 2: 2, 0: 3, 3: 1}
+
+
+def test_rebuild_quarantines_rejected_writes(spark, scratch):
+    w = _writes(spark, [(1, 1, "a", "x"), (2, 2, "a", None), (2, 2, "a", None), (3, 3, "b", None)])
+    state = kv_state.rebuild_state(spark, w, f"{scratch}/state", f"{scratch}/rejected", buckets=4)
+    assert {r.kv_key: r.kv_value for r in state.collect()} == {"a": "x"}
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert sorted(r.write_id for r in rejected.collect()) == [2, 3]
+    assert keyed_tables.table_buckets(spark, f"{scratch}/state") == 4
+
+
+def test_bucket_count_cannot_change(spark, scratch):
+    import pytest
+
+    path = f"{scratch}/t"
+    df = spark.createDataFrame([("x", 1)], "counter string, hits long")
+    keyed_tables.upsert(spark, path, df, ["counter"], buckets=4)
+    with pytest.raises(keyed_tables.BucketMismatch):
+        keyed_tables.upsert(spark, path, df, ["counter"], buckets=8)
