@@ -108,6 +108,29 @@ def value_at_read(writes: DataFrame, reads: DataFrame) -> DataFrame:
     return reads_as_of(kv_events(writes, reads))
 
 
+def value_history(writes: DataFrame) -> DataFrame:
+    """Every accepted value of every key with the interval it was current.
+
+    One row per valid write (copies once): ``kv_key, write_id, kv_value,
+    valid_from`` (its ``ts``) and ``valid_to`` (the ``ts`` of the key's next
+    valid write in ``(ts, write_id)`` order, NULL while it is the current
+    value).  A read at time t sees the row with valid_from <= t < valid_to.
+    The next write is found by a reversed ordered scan, so a hot key is split
+    over many tasks.
+    """
+    valid = valid_writes(writes).select("kv_key", "write_id", "kv_value", "ts")
+    scanned = last_value_within_groups(
+        valid,
+        ["kv_key"],
+        [F.col("ts").desc(), F.col("write_id").desc()],
+        "ts",
+        "valid_to",
+        distinct=True,
+        inclusive=False,
+    )
+    return scanned.select("kv_key", "write_id", "kv_value", F.col("ts").alias("valid_from"), "valid_to")
+
+
 def count_by_key(hits: DataFrame, key: str = "counter", id_col: str = "hit_id") -> DataFrame:
     """Hits per counter: distinct ``hit_id`` values, so copies count once.
 

@@ -118,17 +118,18 @@ def last_value_within_groups(
     out_col: str,
     num_partitions: int | None = None,
     distinct: bool = False,
+    inclusive: bool = True,
 ) -> DataFrame:
     """For every row, the last non-NULL ``value_col`` at or before it in its group.
 
     Equivalent to ``last(value_col, ignorenulls=True)`` over ``partitionBy
     (group_cols).orderBy(order_cols)`` with a frame from the group's start to
-    the current row, computed without sending a whole group to one task.
+    the current row (to the row before it with ``inclusive=False``), computed
+    without sending a whole group to one task.
     """
     tagged = _range_sorted_and_pinned(df, group_cols, order_cols, num_partitions, distinct)
-    local_w = (
-        Window.partitionBy(_PART, *group_cols).orderBy(_POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    end = Window.currentRow if inclusive else -1
+    local_w = Window.partitionBy(_PART, *group_cols).orderBy(_POS).rowsBetween(Window.unboundedPreceding, end)
     local = tagged.withColumn("__local", F.last(F.col(value_col), ignorenulls=True).over(local_w))
     per_part = tagged.groupBy(_PART, *group_cols).agg(
         F.max(F.when(F.col(value_col).isNotNull(), F.struct(F.col(_POS), F.col(value_col).alias("v")))).alias("__last")

@@ -32,6 +32,11 @@ def read_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted value of every key with the interval it was current."""
+    return keyed_state.value_history(read_table(spark, tables_dir, "kv_writes"))
+
+
 def rejected_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set requests rejected for carrying no value."""
     return keyed_state.rejected_writes(read_table(spark, tables_dir, "kv_writes"))

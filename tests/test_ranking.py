@@ -64,3 +64,11 @@ def test_hot_group_is_spread_over_partitions(spark):
     # The hot group holds about two thirds of all rows; no partition may hold all of it.
     assert len(per_part) >= 4
     assert max(per_part.values()) < hot_rows / 2
+
+
+def test_last_value_exclusive_matches_window(spark):
+    df = spark.createDataFrame(_skewed_rows(), "id int, g string, score double, value string")
+    ours = last_value_within_groups(df, ["g"], [F.col("id").desc()], "value", "prev", num_partitions=6, inclusive=False)
+    w = Window.partitionBy("g").orderBy(F.col("id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    brute = df.withColumn("prev", F.last("value", ignorenulls=True).over(w))
+    assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
