@@ -10,8 +10,9 @@ The two scan operators here range-partition the rows on (group, order), so a
 hot group is spread over many contiguous partitions.  Each partition is
 scanned locally, and what crosses partition boundaries (a row count, a last
 value) is carried through a small per-(partition, group) table whose size is
-bounded by partitions + groups.  There are at least as many range partitions
-as the input has splits (and as ``spark.sql.shuffle.partitions``).  The
+bounded by partitions + groups.  The number of range partitions is
+``spark.sql.shuffle.partitions`` unless ``num_partitions`` is given: size it
+to the data as for any shuffle (about one input split per partition).  The
 range-partitioned rows are checkpointed
 to the session's shared checkpoint folder first: that pins the partition each
 row landed in, so the scan and its carry table agree even when tasks are
@@ -62,9 +63,7 @@ def _range_sorted_and_pinned(
 ) -> DataFrame:
     spark = df.sparkSession
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + [_sort_key(c) for c in order_cols]
-    # At least as many range partitions as the input has splits, so each pinned
-    # partition stays about one input split in size however large the data is.
-    n = num_partitions or max(default_parallelism(spark), df.rdd.getNumPartitions())
+    n = num_partitions or default_parallelism(spark)
     ordered = df.repartitionByRange(n, *keys)
     if distinct:
         # Identical rows share their sort keys, hence their range partition:
