@@ -3,7 +3,10 @@
 A keyed table is partitioned into ``bucket=<n>`` folders by a hash of its key;
 the number of buckets is fixed when the table is created (by default the
 session's shuffle partitions, so it follows how the cluster is sized) and is
-recorded in a ``_BUCKETS_<n>`` marker file that later upserts read.
+recorded in a ``_BUCKETS_<n>`` marker file that later upserts read.  Writes
+use Spark's ``rebalance`` hint on the partition columns: small partitions come
+out as about one file each, and adaptive execution splits a partition that a
+hot key makes large over several tasks.
 An upsert reads only the buckets its updates touch, merges them with the
 updates, pins the merge with a checkpoint (so the rewrite no longer depends
 on the files it replaces) and overwrites just those buckets with Spark's
@@ -99,7 +102,7 @@ def write_keyed_table(df: DataFrame, path: str, key_cols: Sequence[str], buckets
     buckets = buckets or default_parallelism(spark)
     (
         df.withColumn(BUCKET, bucket_of(key_cols, buckets))
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -136,7 +139,7 @@ def append_batch(
     (
         _partitioned(rows, bucket_cols, buckets, day_col)
         .withColumn("batch_id", F.lit(batch_id))
-        .repartition(BUCKET, DAY)
+        .hint("rebalance", BUCKET, DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET, DAY, "batch_id")
@@ -191,7 +194,7 @@ def upsert(
         checkpoint_location(spark)
         merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(*part_cols)
+        merged.hint("rebalance", *part_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*part_cols)
