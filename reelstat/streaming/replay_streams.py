@@ -126,6 +126,96 @@ def start_read_answers_stream(
     return _start(events, sink, checkpoint, available_now, name)
 
 
+def apply_hit_batch(
+    spark: SparkSession,
+    numbers_path: str,
+    summary_path: str,
+    batch: DataFrame,
+    batch_id: int,
+    buckets: int | None = DEFAULT_BUCKETS,
+) -> None:
+    """Fold one batch of hits into the hit-number table and its counter summary.
+
+    ``numbers_path`` holds ``hit_id, counter, ts, visit_number`` (plus the id
+    of the batch that first stored the hit), partitioned by counter bucket and
+    UTC day; ``summary_path`` holds per counter its total, its greatest
+    ``(ts, hit_id)`` and the last batch applied.  A counter whose new hits all
+    come after its stored ones takes its carry-in from the summary and touches
+    no stored hit; only a counter with late hits reads its stored hits from
+    the earliest late hit onwards and renumbers them.  The numbers are written
+    before the summary, and a counter whose summary already records this batch
+    is skipped, so a batch replayed after a failure changes nothing twice.
+    """
+    new = batch.select("hit_id", "counter", "ts").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    numbers_exist = keyed_tables.table_exists(spark, numbers_path)
+    n = keyed_tables.table_buckets(spark, numbers_path) if numbers_exist else None
+    n = n or buckets or default_parallelism(spark)
+    hit_key = F.struct("ts", "hit_id")
+    starts, bounds = _firsts(new, "counter", hit_key, n)
+    if bounds["min_day"] is None:
+        new.unpersist()
+        return
+    starts = starts.join(new.groupBy("counter").agg(F.max(hit_key).alias("__last_new")), "counter")
+    if keyed_tables.table_exists(spark, summary_path):
+        summary = _touched(keyed_tables.read_partitions(spark, summary_path), bounds).drop(BUCKET)
+        starts = starts.join(summary, "counter", "left")
+    else:
+        starts = (
+            starts.withColumn("total", F.lit(None).cast("long"))
+            .withColumn("last_key", F.lit(None).cast(starts.schema["__first"].dataType))
+            .withColumn("applied_batch", F.lit(None).cast("long"))
+        )
+    pending = starts.where(F.col("applied_batch").isNull() | (F.col("applied_batch") < batch_id))
+    pending = pending.withColumn("__late", F.col("last_key").isNotNull() & (F.col("__first") <= F.col("last_key")))
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = new.join(pending.select("counter"), "counter", "left_semi")
+    prior = spark.createDataFrame([], "hit_id long, counter string, ts timestamp, first_batch long")
+    late_bounds = pending.where("__late").agg(F.min("__first_day").alias("d")).first()["d"]
+    if numbers_exist and late_bounds is not None:
+        late = pending.where("__late").select("counter", "__first")
+        prior = (
+            _touched(keyed_tables.read_partitions(spark, numbers_path), bounds)
+            .where(F.col(DAY) >= late_bounds)
+            .join(late, "counter")
+            .where((hit_key >= F.col("__first")) & (F.col("first_batch") < batch_id))
+            .select("hit_id", "counter", "ts", "first_batch")
+        )
+    prior = prior.persist(StorageLevel.MEMORY_AND_DISK)
+    prior_count = prior.groupBy("counter").agg(F.count(F.lit(1)).alias("__prior"))
+    base = pending.join(prior_count, "counter", "left").select(
+        "counter",
+        (F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("__prior"), F.lit(0))).alias("__base"),
+        "last_key",
+        "__last_new",
+    )
+    stored_first = prior.select("hit_id", "first_batch").distinct()
+    tail = prior.select("hit_id", "counter", "ts").unionByName(fresh)
+    numbered = (
+        keyed_state.running_count(tail)
+        .join(base, "counter")
+        .join(stored_first, "hit_id", "left")
+        .select(
+            "hit_id",
+            "counter",
+            "ts",
+            (F.col("visit_number") + F.col("__base")).alias("visit_number"),
+            F.coalesce(F.col("first_batch"), F.lit(batch_id).cast("long")).alias("first_batch"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    keyed_tables.upsert(spark, numbers_path, numbered, ["hit_id"], (), n, bucket_cols=["counter"], day_col="ts")
+    totals = numbered.groupBy("counter").agg(F.max("visit_number").alias("total"))
+    summary_rows = totals.join(base, "counter").select(
+        "counter",
+        "total",
+        F.greatest(F.col("last_key"), F.col("__last_new")).alias("last_key"),
+        F.lit(batch_id).cast("long").alias("applied_batch"),
+    )
+    keyed_tables.upsert(spark, summary_path, summary_rows, ["counter"], (), n)
+    for frame in (numbered, prior, pending, new):
+        frame.unpersist()
+
+
 def start_hit_numbers_stream(
     spark: SparkSession,
     hits: DataFrame,
@@ -134,45 +224,18 @@ def start_hit_numbers_stream(
     available_now: bool = False,
     buckets: int | None = DEFAULT_BUCKETS,
     name: str | None = None,
+    summary_path: str | None = None,
 ) -> StreamingQuery:
     """Number streaming visit-counter hits by their time, late hits included.
 
     ``numbers_path`` is a keyed table (``hit_id, counter, ts, visit_number``)
     partitioned by counter bucket and day; a late hit takes the number its
-    ``ts`` gives it and renumbers the later hits of its counter.
+    ``ts`` gives it and renumbers the later hits of its counter.  The counter
+    summary lives at ``summary_path`` (default: ``<numbers_path>_summary``).
     """
+    summary = summary_path or numbers_path.rstrip("/") + "_summary"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("hit_id", "counter", "ts").persist(StorageLevel.MEMORY_AND_DISK)
-        exists = keyed_tables.table_exists(spark, numbers_path)
-        n = keyed_tables.table_buckets(spark, numbers_path) if exists else None
-        n = n or buckets or default_parallelism(spark)
-        hit_key = F.struct("ts", "hit_id")
-        starts, bounds = _firsts(new, "counter", hit_key, n)
-        if bounds["min_day"] is None:
-            new.unpersist()
-            return
-        firsts = starts.select("counter", "__first")
-        if exists:
-            stored = _touched(keyed_tables.read_partitions(spark, numbers_path), bounds).join(firsts, "counter")
-            base = (
-                stored.where((F.col(DAY) <= bounds["max_day"]) & (hit_key < F.col("__first")))
-                .groupBy("counter")
-                .agg(F.max("visit_number").alias("__base"))
-            )
-            tail = new.unionByName(
-                stored.where((F.col(DAY) >= bounds["min_day"]) & (hit_key >= F.col("__first"))).select(
-                    "hit_id", "counter", "ts"
-                )
-            )
-        else:
-            base = starts.select("counter", F.lit(0).cast("long").alias("__base"))
-            tail = new
-        numbered = keyed_state.running_count(tail).join(base, "counter", "left")
-        out = numbered.select(
-            "hit_id", "counter", "ts", (F.col("visit_number") + F.coalesce(F.col("__base"), F.lit(0))).alias("visit_number")
-        )
-        keyed_tables.upsert(spark, numbers_path, out, ["hit_id"], (), n, bucket_cols=["counter"], day_col="ts")
-        new.unpersist()
+        apply_hit_batch(spark, numbers_path, summary, batch, batch_id, buckets)
 
     return _start(hits, sink, checkpoint, available_now, name)

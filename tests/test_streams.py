@@ -126,3 +126,31 @@ def test_read_answers_stream_sees_late_writes(spark, scratch):
         ).awaitTermination()
     got = sorted(tuple(x) for x in keyed_tables.read_keyed_table(spark, answers).select("read_id", "kv_key", "ts", "kv_value").collect())
     assert got == sorted(tuple(x) for x in keyed_state.value_at_read(w, r).collect())
+
+
+def test_hit_batches_survive_replay(spark, scratch):
+    import shutil
+
+    from reelstat.streaming import replay_streams
+
+    hits = _hits(spark, n=300, seed=21).drop("received_at")
+    rows = sorted(hits.collect(), key=lambda r: r.hit_id)
+    first, second = rows[::2], rows[1::2]  # the second batch holds hits earlier than stored ones
+    numbers = f"{scratch}/numbers"
+
+    def apply(part, batch_id, summary):
+        replay_streams.apply_hit_batch(spark, numbers, summary, spark.createDataFrame(part, hits.schema), batch_id, 4)
+
+    def current():
+        table = keyed_tables.read_keyed_table(spark, numbers).select("hit_id", "counter", "ts", "visit_number")
+        return sorted(tuple(r) for r in table.collect())
+
+    expected = sorted(tuple(r) for r in keyed_state.running_count(hits).collect())
+    apply(first, 0, f"{scratch}/summary")
+    # The summary as it was before batch 1, to replay batch 1 as if its summary write had been lost.
+    shutil.copytree(f"{scratch}/summary", f"{scratch}/summary_before")
+    apply(second, 1, f"{scratch}/summary")
+    apply(second, 1, f"{scratch}/summary")  # a replay of an applied batch changes nothing
+    assert current() == expected
+    apply(second, 1, f"{scratch}/summary_before")  # numbers already updated, summary not
+    assert current() == expected
