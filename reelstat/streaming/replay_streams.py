@@ -62,66 +62,141 @@ def _touched(stored: DataFrame, bounds: dict) -> DataFrame:
     return stored.where(F.col(BUCKET).isin(bounds["buckets"]))
 
 
-def start_read_answers_stream(
+def apply_read_batch(
     spark: SparkSession,
-    writes: DataFrame,
-    reads: DataFrame,
     answers_path: str,
     log_path: str,
-    checkpoint: str,
-    available_now: bool = False,
+    summary_path: str,
+    batch: DataFrame,
+    batch_id: int,
     buckets: int | None = DEFAULT_BUCKETS,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Answer streaming get requests with the value their key held at their time.
+) -> None:
+    """Fold one batch of key-value events (see :func:`keyed_state.kv_events`)
+    into the read-answer table.
 
-    ``answers_path`` is a keyed table (``read_id, kv_key, ts, kv_value``);
-    ``log_path`` keeps the accepted writes.  A write that arrives after reads
-    it precedes in ``ts`` revises their rows.
+    Accepted writes are appended to the write log first.  A per-key summary
+    (greatest event, latest write, last batch applied) gives the carry-in: the
+    latest write before the batch's earliest event of the key, unless a stored
+    write lies at or after that event, in which case the key's log is scanned.
+    Keys whose new events all follow their stored ones only answer their new
+    reads; keys with late events re-answer their stored reads from the earliest
+    late event on.  Answers are written before the summary, and keys whose
+    summary already records this batch are skipped, so replays are harmless.
     """
-    events = keyed_state.kv_events(writes, reads)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        n = keyed_tables.append_batch(
-            spark,
-            log_path,
-            new.where(F.col("kind") == 0).select("kv_key", "ts", F.col("event_id").alias("write_id"), "kv_value"),
-            ["kv_key"],
-            "ts",
-            batch_id,
-            buckets,
+    new = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    n = keyed_tables.append_batch(
+        spark,
+        log_path,
+        new.where(F.col("kind") == 0).select("kv_key", "ts", F.col("event_id").alias("write_id"), "kv_value"),
+        ["kv_key"],
+        "ts",
+        batch_id,
+        buckets,
+    )
+    event_key = _event_key("ts", F.col("kind"), "event_id")
+    starts, bounds = _firsts(new, "kv_key", event_key, n)
+    if bounds["min_day"] is None:
+        new.unpersist()
+        return
+    latest_new = new.groupBy("kv_key").agg(
+        F.max(event_key).alias("__last_new"),
+        F.max(F.when(F.col("kind") == 0, F.struct("ts", F.col("event_id").alias("write_id"), "kv_value"))).alias(
+            "__last_new_write"
+        ),
+    )
+    starts = starts.join(latest_new, "kv_key")
+    if keyed_tables.table_exists(spark, summary_path):
+        summary = _touched(keyed_tables.read_partitions(spark, summary_path), bounds).drop(BUCKET)
+        starts = starts.join(summary, "kv_key", "left")
+    else:
+        starts = (
+            starts.withColumn("last_event", F.lit(None).cast(starts.schema["__first"].dataType))
+            .withColumn("last_write", F.lit(None).cast(starts.schema["__last_new_write"].dataType))
+            .withColumn("applied_batch", F.lit(None).cast("long"))
         )
-        starts, bounds = _firsts(new, "kv_key", _event_key("ts", F.col("kind"), "event_id"), n)
-        if bounds["min_day"] is None:
-            new.unpersist()
-            return
-        firsts = starts.select("kv_key", "__first")
-        log = _touched(keyed_tables.read_partitions(spark, log_path), bounds).join(firsts, "kv_key")
-        write_key = _event_key("ts", F.lit(0), "write_id")
-        carry = (
-            log.where((F.col(DAY) <= bounds["max_day"]) & (write_key < F.col("__first")))
+    stored_write_key = F.struct(
+        F.col("last_write.ts").alias("ts"), F.lit(0).alias("kind"), F.col("last_write.write_id").alias("event_id")
+    )
+    pending = (
+        starts.where(F.col("applied_batch").isNull() | (F.col("applied_batch") < batch_id))
+        .withColumn("__late", F.col("last_event").isNotNull() & (F.col("__first") <= F.col("last_event")))
+        .withColumn("__scan", F.col("last_write").isNotNull() & (stored_write_key >= F.col("__first")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    fresh = new.join(pending.select("kv_key"), "kv_key", "left_semi")
+    write_key = _event_key("ts", F.lit(0), "write_id")
+    scan_days = pending.where("__scan").agg(F.max("__first_day").alias("hi")).first()["hi"]
+    late_day = pending.where("__late").agg(F.min("__first_day").alias("lo")).first()["lo"]
+    log = _touched(keyed_tables.read_partitions(spark, log_path), bounds)
+    carry = pending.where(~F.col("__scan")).select("kv_key", F.col("last_write").alias("c"))
+    if scan_days is not None:
+        scanned = (
+            log.where(F.col(DAY) <= scan_days)
+            .join(pending.where("__scan").select("kv_key", "__first"), "kv_key")
+            .where(write_key < F.col("__first"))
             .groupBy("kv_key")
             .agg(F.max(F.struct("ts", "write_id", "kv_value")).alias("c"))
-            .select("kv_key", "c.ts", F.lit(0).alias("kind"), F.col("c.write_id").alias("event_id"), "c.kv_value")
         )
-        tail_writes = log.where((F.col(DAY) >= bounds["min_day"]) & (write_key >= F.col("__first"))).select(
-            "kv_key", "ts", F.lit(0).alias("kind"), F.col("write_id").alias("event_id"), "kv_value"
+        carry = carry.unionByName(scanned)
+    tail = carry.where(F.col("c").isNotNull()).select(
+        "kv_key", "c.ts", F.lit(0).alias("kind"), F.col("c.write_id").alias("event_id"), "c.kv_value"
+    ).unionByName(fresh)
+    if late_day is not None:
+        late = pending.where("__late").select("kv_key", "__first")
+        stored_writes = (
+            log.where(F.col(DAY) >= late_day)
+            .join(late, "kv_key")
+            .where(write_key >= F.col("__first"))
+            .select("kv_key", "ts", F.lit(0).alias("kind"), F.col("write_id").alias("event_id"), "kv_value")
         )
-        tail = carry.unionByName(tail_writes).unionByName(new.where(F.col("kind") == 1))
+        tail = tail.unionByName(stored_writes)
         if keyed_tables.table_exists(spark, answers_path):
             stored_reads = (
                 _touched(keyed_tables.read_partitions(spark, answers_path), bounds)
-                .where(F.col(DAY) >= bounds["min_day"])
-                .join(firsts, "kv_key")
+                .where(F.col(DAY) >= late_day)
+                .join(late, "kv_key")
                 .where(_event_key("ts", F.lit(1), "read_id") >= F.col("__first"))
                 .select("kv_key", "ts", F.lit(1).alias("kind"), F.col("read_id").alias("event_id"),
                         F.lit(None).cast("string").alias("kv_value"))
             )
             tail = tail.unionByName(stored_reads)
-        answered = keyed_state.reads_as_of(tail)
-        keyed_tables.upsert(spark, answers_path, answered, ["read_id"], (), n, bucket_cols=["kv_key"], day_col="ts")
-        new.unpersist()
+    answered = keyed_state.reads_as_of(tail)
+    keyed_tables.upsert(spark, answers_path, answered, ["read_id"], (), n, bucket_cols=["kv_key"], day_col="ts")
+    summary_rows = pending.select(
+        "kv_key",
+        F.greatest(F.col("last_event"), F.col("__last_new")).alias("last_event"),
+        F.greatest(F.col("last_write"), F.col("__last_new_write")).alias("last_write"),
+        F.lit(batch_id).cast("long").alias("applied_batch"),
+    )
+    keyed_tables.upsert(spark, summary_path, summary_rows, ["kv_key"], (), n)
+    pending.unpersist()
+    new.unpersist()
+
+
+def start_read_answers_stream(
+    spark: SparkSession,
+    writes: DataFrame,
+    reads: DataFrame,
+    answers_path: str,
+    log_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    buckets: int | None = DEFAULT_BUCKETS,
+    name: str | None = None,
+    summary_path: str | None = None,
+) -> StreamingQuery:
+    """Answer streaming get requests with the value their key held at their time.
+
+    ``answers_path`` is a keyed table (``read_id, kv_key, ts, kv_value``);
+    ``log_path`` keeps the accepted writes and ``summary_path`` (default
+    ``<answers_path>_summary``) the per-key summary.  A write that arrives
+    after reads it precedes in ``ts`` revises their rows.
+    """
+    events = keyed_state.kv_events(writes, reads)
+    summary = summary_path or answers_path.rstrip("/") + "_summary"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        apply_read_batch(spark, answers_path, log_path, summary, batch, batch_id, buckets)
 
     return _start(events, sink, checkpoint, available_now, name)
 

@@ -154,3 +154,36 @@ def test_hit_batches_survive_replay(spark, scratch):
     assert current() == expected
     apply(second, 1, f"{scratch}/summary_before")  # numbers already updated, summary not
     assert current() == expected
+
+
+def test_read_batches_survive_replay(spark, scratch):
+    import shutil
+
+    from reelstat.streaming import replay_streams
+
+    rng = random.Random(31)
+    writes = [(i, T0 + dt.timedelta(seconds=rng.randint(0, 2 * 86400)), f"k{rng.randint(0, 3)}",
+               None if rng.random() < 0.1 else f"v{i}") for i in range(120)]
+    reads = [(1000 + i, T0 + dt.timedelta(seconds=rng.randint(0, 2 * 86400)), f"k{rng.randint(0, 4)}") for i in range(120)]
+    w = spark.createDataFrame(writes, "write_id long, ts timestamp, kv_key string, kv_value string")
+    r = spark.createDataFrame(reads, "read_id long, ts timestamp, kv_key string")
+    events = keyed_state.kv_events(w, r).collect()
+    schema = keyed_state.kv_events(w, r).schema
+    first, second = events[::2], events[1::2]  # the second batch is full of late events
+    answers, log = f"{scratch}/answers", f"{scratch}/log"
+
+    def apply(part, batch_id, summary):
+        replay_streams.apply_read_batch(spark, answers, log, summary, spark.createDataFrame(part, schema), batch_id, 4)
+
+    def current():
+        table = keyed_tables.read_keyed_table(spark, answers).select("read_id", "kv_key", "ts", "kv_value")
+        return sorted(tuple(x) for x in table.collect())
+
+    expected = sorted(tuple(x) for x in keyed_state.value_at_read(w, r).collect())
+    apply(first, 0, f"{scratch}/summary")
+    shutil.copytree(f"{scratch}/summary", f"{scratch}/summary_before")
+    apply(second, 1, f"{scratch}/summary")
+    apply(second, 1, f"{scratch}/summary")
+    assert current() == expected
+    apply(second, 1, f"{scratch}/summary_before")
+    assert current() == expected
