@@ -3,16 +3,18 @@ time, and hits numbered by their time.
 
 A late write changes the value every later read of its key saw; a late hit
 shifts the number of every later hit of its counter.  Each micro-batch finds,
-per touched key, its earliest new record ("first"), and recomputes only the
-tail of that key from first onwards, starting from a carry-in taken from the
-stored rows before first: the last write before it, or the number of the last
-hit before it.  Tables are partitioned by (key bucket, UTC day), so reading
-the tail and rewriting the changed rows touch only the buckets of touched keys
-and the days from first onwards; the carry-in is a column-pruned aggregate
-over earlier days of those buckets.
+per touched key, its earliest new record ("first").  A per-key summary table
+(the counter's total, or the key's latest write; the greatest stored key; the
+last batch applied) gives the carry-in at first, so a key whose new records
+all follow its stored ones touches no stored row.  A key with late records
+recomputes its tail from first onwards, with the batch-independent skew-safe
+scans.  Tables are partitioned by (key bucket, UTC day), so reads and rewrites
+touch only the buckets of touched keys and the days from first onwards.
 
-Every table is derived from its own previous contents plus the batch, so a
-micro-batch replayed after a failure recomputes and rewrites the same rows.
+Answers are written before the summary, every stored record remembers the
+batch that first stored it, and keys whose summary already records a batch
+are skipped: a micro-batch replayed after a failure, even one whose summary
+write was lost, leaves the same tables.
 """
 
 from __future__ import annotations
