@@ -11,7 +11,7 @@ recomputes its tail from first onwards, with the batch-independent skew-safe
 scans.  Tables are partitioned by (key bucket, UTC day), so reads and rewrites
 touch only the buckets of touched keys and the days from first onwards.
 
-Answers are written before the summary, every stored record remembers the
+Answers are written before the summary, every stored hit remembers the
 batch that first stored it, and keys whose summary already records a batch
 are skipped: a micro-batch replayed after a failure, even one whose summary
 write was lost, leaves the same tables.
