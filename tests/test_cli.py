@@ -29,3 +29,11 @@ def test_cli_leaves_an_active_session_running(spark, scratch):
         f.write("x\n")
     cli.main(["wordcount", "--input", f"{scratch}/t"])
     assert spark.range(3).count() == 3
+
+
+def test_benchmark_command(spark, data_root, scratch, capsys):
+    listings = os.path.join(data_root, "sf0.001", "movie_listings.parquet")
+    assert cli.main(["benchmark", "--input", listings, "--output", f"{scratch}/timing"]) == 0
+    record = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert record["engine"] == "spark" and record["result_rows"] > 0
+    assert os.path.isdir(f"{scratch}/timing/timing")
