@@ -9,6 +9,7 @@ T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def _writes(spark, rows):
+    # Made-up set requests for the tests.
     return spark.createDataFrame(
         [(wid, T0 + dt.timedelta(seconds=s), k, v, "application/json", "10.0.0.1") for wid, s, k, v in rows],
         "write_id long, ts timestamp, kv_key string, kv_value string, content_type string, client_addr string",

@@ -15,6 +15,8 @@ T0 = dt.datetime(2026, 1, 1)
 
 
 def _hits(spark, n=400, seed=3):
+    # Made-up visit-counter hits for the test: a busy site counter, a few page counters,
+    # some copies and some records arriving two days late.
     rng = random.Random(seed)
     rows = []
     for i in range(n):
@@ -69,6 +71,7 @@ def test_hits_per_minute_stream_counts_late_hits(spark, scratch):
 
 
 def test_kv_state_stream_equals_batch(spark, scratch):
+    # Made-up set requests for the test, some rejected and some arriving an hour late.
     rng = random.Random(11)
     rows = []
     for i in range(300):
