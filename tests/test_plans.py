@@ -66,3 +66,30 @@ def test_no_python_on_executors(spark, tables, query):
 def test_latest_by_key_combines_map_side(spark, tables):
     text = plan(sq.latest_by_key(spark, tables))
     assert text.count("HashAggregate") + text.count("ObjectHashAggregate") + text.count("SortAggregate") >= 2
+
+
+def _exchanges(df: DataFrame) -> list[str]:
+    import re
+
+    return re.findall(r"Exchange (\w+)", plan(df))
+
+
+def test_genre_means_shuffles_once_and_sorts_once(spark, tables):
+    assert sorted(_exchanges(cq.genre_means(spark, tables))) == ["hashpartitioning", "rangepartitioning"]
+
+
+def test_top_movies_needs_no_exchange(spark, tables):
+    assert _exchanges(cq.top_movies(spark, tables)) == []
+
+
+def test_standardize_and_clean_stay_in_the_scan_stage(spark, tables):
+    for query in (cq.standardize_listings, cq.clean_catalog, cq.genre_tags):
+        assert _exchanges(query(spark, tables)) == []
+
+
+def test_latest_value_is_one_shuffle(spark, tables):
+    assert _exchanges(sq.latest_by_key(spark, tables)) == ["hashpartitioning"]
+
+
+def test_word_counts_are_one_shuffle(spark, tables):
+    assert _exchanges(tq.corpus_word_counts(spark, tables)) == ["hashpartitioning"]
