@@ -14,6 +14,27 @@ from pyspark.sql import functions as F
 from reelstat.operators.ranking import number_within_groups, top_k_per_group
 
 
+# Scores up to this size are averaged exactly as decimals; beyond it (no range is
+# enforced on scores) the double average is used so the decimal sum cannot overflow.
+EXACT_MEAN_LIMIT = 1e6
+
+
+def rounded_mean(name: str, digits: int = 3) -> Column:
+    """Mean of a score column rounded half-up to ``digits``, without float ties.
+
+    A double sum can land on 7.06249999... for a mean that is exactly 7.0625
+    and round the wrong way, depending on summation order.  Scores are
+    therefore averaged as ``decimal(38,10)``, which is exact and independent
+    of partitioning; if any score exceeds ``EXACT_MEAN_LIMIT`` the group falls
+    back to the double average.  Both aggregates are computed in the same pass.
+    """
+    x = F.col(name)
+    exact = F.when(F.abs(x) <= EXACT_MEAN_LIMIT, x.try_cast("decimal(38,10)"))
+    return F.when(
+        F.count(exact) == F.count(x), F.round(F.avg(exact), digits).cast("double")
+    ).otherwise(F.round(F.avg(x), digits))
+
+
 def votes_or_zero() -> Column:
     return F.coalesce(F.col("votes"), F.lit(0))
 
@@ -36,7 +57,7 @@ def genre_summary(tags: DataFrame, min_count: int = 1) -> DataFrame:
     """
     out = tags.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movie_count"),
-        F.round(F.avg("rating"), 3).alias("avg_rating"),
+        rounded_mean("rating", 3).alias("avg_rating"),
         F.round(F.stddev_samp("rating"), 3).alias("std_rating"),
     )
     if min_count > 1:
@@ -48,7 +69,7 @@ def genre_stats(tags: DataFrame) -> DataFrame:
     """Per genre: tag-row count and mean score (3 decimals, half-up)."""
     return tags.groupBy("genre").agg(
         F.count(F.lit(1)).alias("genre_movie_count"),
-        F.round(F.avg("rating"), 3).alias("genre_avg_rating"),
+        rounded_mean("rating", 3).alias("genre_avg_rating"),
     )
 
 
@@ -92,7 +113,7 @@ def year_trend(clean_catalog: DataFrame, exact: bool = True, from_year: int = 19
         .groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("movie_count"),
-            F.round(F.avg("rating"), 3).alias("avg_rating"),
+            rounded_mean("rating", 3).alias("avg_rating"),
             F.round(median, 3).alias("median_rating"),
         )
         .orderBy("year")
@@ -104,7 +125,7 @@ def genre_year_trend(tags: DataFrame, from_year: int = 1900) -> DataFrame:
     return (
         tags.where(F.col("year") >= from_year)
         .groupBy("genre", "year")
-        .agg(F.count(F.lit(1)).alias("movie_count"), F.round(F.avg("rating"), 3).alias("avg_rating"))
+        .agg(F.count(F.lit(1)).alias("movie_count"), rounded_mean("rating", 3).alias("avg_rating"))
         .orderBy(_asc("genre"), "year")
     )
 

@@ -199,6 +199,20 @@ def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.latest_per_movie(standard)
 
 
+def _clean_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean(latest_listings(spark, tables_dir).drop("crawled_at"))
+
+
+def top_movies_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-scored movies over the latest crawl of each movie id."""
+    return reports.top_movies(_clean_latest(spark, tables_dir), 10)
+
+
+def genre_summary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The genre summary over the latest crawl of each movie id (one crawl per movie)."""
+    return reports.genre_summary(cleaning.explode_genres(_clean_latest(spark, tables_dir)))
+
+
 def listing_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies both crawled and in the partner feed: latest crawled score and votes
     beside the feed's, with their differences (crawled minus feed).

@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file is written against views named like the tables.
 Files starting with ``_`` are shared pieces; :func:`load` expands the
 placeholders ``{standard_listings}``, ``{clean_standard}``, ``{tags_clean}``,
-``{standard_feed}``, ``{clean_feed}``, ``{tags_feed}``, ``{analysis_outputs}``, ``{latest_listings}``, ``{round3(expr)}``,
+``{standard_feed}``, ``{clean_feed}``, ``{clean_latest}``, ``{tags_feed}``, ``{analysis_outputs}``, ``{latest_listings}``, ``{round3(expr)}``, ``{mean3(column)}``,
 ``{round4(expr)}``, ``{missing(column)}``, ``{header_mapping(table)}``, ``{words(table, column)}`` and
 ``{words_by_file(table, column)}``.
 """
@@ -38,6 +38,7 @@ def _expand(sql: str) -> str:
         "standard_feed": _piece("standard_feed"),
         "clean_standard": _piece("clean").replace("{source}", "standard"),
         "clean_feed": _piece("clean").replace("{source}", "feed_standard"),
+        "clean_latest": _piece("clean").replace("{source}", "latest"),
         "tags_clean": _piece("tags").replace("{source}", "clean"),
         "tags_feed": _piece("tags").replace("{source}", "feed_clean"),
     }
@@ -57,6 +58,9 @@ def _expand(sql: str) -> str:
             return _round(arg, 3)
         if fn == "round4":
             return _round(arg, 4)
+        if fn == "mean3":
+            # The exact mean (decimal sum over the count), then half-up to 3 decimals.
+            return _round(f"SUM(CAST({arg} AS DECIMAL(38,10))) / COUNT({arg})", 3)
         if fn == "header_mapping":
             return _piece("header_mapping").replace("{table}", arg.strip())
         if fn == "missing":
@@ -65,7 +69,7 @@ def _expand(sql: str) -> str:
         keep = "file_name," if fn == "words_by_file" else ""
         return _piece("words").replace("{keep}", keep).replace("{text}", column).replace("{table}", table)
 
-    return re.sub(r"\{(round3|round4|missing|header_mapping|words|words_by_file)\(((?:[^(){}]|\([^(){}]*\))*)\)\}", call, sql)
+    return re.sub(r"\{(round3|round4|mean3|missing|header_mapping|words|words_by_file)\(((?:[^(){}]|\([^(){}]*\))*)\)\}", call, sql)
 
 
 def available() -> list[str]:

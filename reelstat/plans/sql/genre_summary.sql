@@ -1,6 +1,6 @@
 WITH standard AS ({standard_listings}), clean AS ({clean_standard}), tags AS ({tags_clean})
 SELECT genre, COUNT(*) AS movie_count,
-       {round3(AVG(rating))} AS avg_rating,
+       {mean3(rating)} AS avg_rating,
        {round3(STDDEV_SAMP(rating))} AS std_rating
 FROM tags GROUP BY genre
 ORDER BY avg_rating DESC, movie_count DESC, genre ASC

@@ -4,7 +4,7 @@ ranked AS (
             movie_id ASC NULLS FIRST, title ASC NULLS FIRST, year ASC NULLS FIRST, votes ASC NULLS FIRST) AS INTEGER)
          AS rank_in_genre
   FROM tags),
-stats AS (SELECT genre, COUNT(*) AS genre_movie_count, {round3(AVG(rating))} AS genre_avg_rating FROM tags GROUP BY genre)
+stats AS (SELECT genre, COUNT(*) AS genre_movie_count, {mean3(rating)} AS genre_avg_rating FROM tags GROUP BY genre)
 SELECT r.genre, r.rank_in_genre, r.title, r.rating, r.year, s.genre_movie_count, s.genre_avg_rating
 FROM ranked r LEFT JOIN stats s ON r.genre = s.genre
 WHERE r.rank_in_genre <= 3

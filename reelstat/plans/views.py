@@ -14,7 +14,9 @@ from reelstat.plans.catalog_queries import clean_listings
 GENRE_SUMMARY_OVER_VIEWS = """
 SELECT genre,
        COUNT(*) AS movie_count,
-       ROUND(AVG(rating), 3) AS avg_rating,
+       CASE WHEN COUNT(CASE WHEN ABS(rating) <= 1e6 THEN 1 END) = COUNT(rating)
+            THEN CAST(ROUND(AVG(TRY_CAST(rating AS DECIMAL(38, 10))), 3) AS DOUBLE)
+            ELSE ROUND(AVG(rating), 3) END AS avg_rating,
        ROUND(STDDEV_SAMP(rating), 3) AS std_rating
 FROM movie_genres
 GROUP BY genre

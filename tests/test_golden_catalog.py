@@ -142,3 +142,17 @@ def test_same_results_with_and_without_ansi(spark, golden, ansi):
         assert reports.genre_summary(tags).count() == 4
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_mean_ties_round_half_up_exactly(spark):
+    # Eight scores whose mean is exactly 7.0625; a double sum can land just below it.
+    scores = [7.1, 7.0, 7.0, 7.15, 7.0, 7.0, 7.0, 7.25]
+    rows = [("Documentary", s) for s in scores] * 1
+    for parts in (1, 3, 8):
+        tags = spark.createDataFrame(rows, "genre string, rating double").repartition(parts)
+        assert reports.genre_summary(tags).first().avg_rating == 7.063
+
+
+def test_huge_scores_fall_back_to_the_double_mean(spark):
+    tags = spark.createDataFrame([("g", 1e30), ("g", 1.0)], "genre string, rating double")
+    assert reports.genre_summary(tags).first().avg_rating == round((1e30 + 1.0) / 2, 3)
