@@ -105,9 +105,15 @@ def first_shingles(documents: DataFrame, percent: int) -> DataFrame:
     return add_columns(documents, "text", {"n": LongType(), "first": ArrayType(LongType())}, make).drop("text")
 
 
-def required(n: Column, other: Column, percent: int) -> Column:
-    """The least overlap of two similar sets of these sizes."""
-    return F.ceil((n + other) * percent / F.lit(100 + percent) - F.lit(1e-9))
+def likely(percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``query_n`` that share ``times`` first shingles can be similar.
+
+    Beyond the first shingles of one of them they share no more than it has left.
+    """
+    small, large = F.least("n", "query_n"), F.greatest("n", "query_n")
+    beyond = F.ceil(large * percent / F.lit(100) - F.lit(1e-9)) - 1
+    required = F.ceil((small + large) * percent / F.lit(100 + percent) - F.lit(1e-9))
+    return (small * 100 >= large * percent) & (F.col("times") + beyond >= required)
 
 
 def occurring(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
@@ -145,9 +151,15 @@ def occurring(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) ->
     return np.array(found, np.int64)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (query, other) whose sets are similar enough."""
+def similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (query, other) whose texts are similar enough."""
     total = pairs.count()
+    ids = pairs.select(F.explode(F.array("query", "other")).alias("id")).distinct()
+    if 2 * total <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    sets = add_columns(
+        texts.join(ids, "id", "left_semi"), "text", {"shingles": ArrayType(LongType())}, lambda: lambda t: [_lists(shingle_sets(t))]
+    ).select("id", "shingles")
     groups = max(1, -(-total // SETS_AT_ONCE))
     # A query with many partners meets them in several groups.
     many = pairs.groupBy("query").agg(F.ceil(F.count("*") / SETS_AT_ONCE).alias("parts"))
@@ -182,19 +194,14 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
     first = first_shingles(texts, percent).checkpoint()
     posted = first.select(F.explode("first").alias("shingle"), "id", "n")
     # The document with the least id leads a shingle's list.
-    leaders = posted.groupBy("shingle").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    leaders = posted.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("leader"), F.max("id").alias("last")).where("leader.id < last")
     lists = posted.join(leaders.select("shingle", "leader"), "shingle").checkpoint()
 
-    ids = lists.select("id").distinct()
-    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    sets = add_columns(
-        texts.join(ids, "id", "left_semi"), "text", {"shingles": ArrayType(LongType())}, lambda: lambda t: [_lists(shingle_sets(t))]
-    ).select("id", "shingles").checkpoint()
-
-    led = lists.where("leader < id").groupBy("id", "leader").agg(F.count("*").alias("times"))
-    best = led.groupBy("id").agg(F.max_by("leader", F.struct("times", -F.col("leader"))).alias("query"))
-    links = similar(best.select("query", F.col("id").alias("other")), sets, percent).checkpoint()
+    led = lists.where("leader.id < id").groupBy(F.col("id").alias("other"), F.col("leader.id").alias("query")).agg(
+        F.count("*").alias("times"), F.first("n").alias("n"), F.first("leader.n").alias("query_n")
+    )
+    best = led.where(likely(percent)).groupBy("other").agg(F.max_by("query", F.struct("times", -F.col("query"))).alias("query"))
+    links = similar(best.select("query", "other").checkpoint(), texts, percent).checkpoint()
     roots = connected(links)
 
     grouped = lists.join(roots.withColumnRenamed("node", "id"), "id", "left").select("shingle", "id", "n", F.coalesce("root", "id").alias("root"))
@@ -203,14 +210,12 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
     apart = grouped.join(main.where("groups > 1"), "shingle").checkpoint()
     one = apart.where("root != main").select("shingle", F.col("id").alias("query"), F.col("n").alias("query_n"), F.col("root").alias("query_root"))
     other = apart.select("shingle", F.col("id").alias("other"), "n", "root", (F.col("root") == F.col("main")).alias("in_main"))
-    close = F.least("n", "query_n") * 100 >= F.greatest("n", "query_n") * percent
-    pairs = one.join(other, "shingle").where((F.col("root") != F.col("query_root")) & (F.col("in_main") | (F.col("query") < F.col("other"))) & close)
+    pairs = one.join(other, "shingle").where((F.col("root") != F.col("query_root")) & (F.col("in_main") | (F.col("query") < F.col("other"))))
+    # A pair may come from lists of different main groups, so in either order.
     counted = pairs.groupBy(F.least("query", "other").alias("query"), F.greatest("query", "other").alias("other")).agg(
-        F.count("*").alias("times"), F.first(F.least("n", "query_n")).alias("small"), F.first(F.greatest("n", "query_n")).alias("large")
+        F.count("*").alias("times"), F.first(F.least("n", "query_n")).alias("n"), F.first(F.greatest("n", "query_n")).alias("query_n")
     )
-    beyond = F.ceil(F.col("large") * percent / F.lit(100) - F.lit(1e-9)) - 1
-    likely = counted.where(F.col("times") + beyond >= required(F.col("small"), F.col("large"), percent)).select("query", "other").checkpoint()
-    more = similar(likely, sets, percent)
+    more = similar(counted.where(likely(percent)).select("query", "other").checkpoint(), texts, percent)
     roots = connected(links.union(more))
 
     joined = first.select("id", "n").join(roots.withColumnRenamed("node", "id"), "id", "left")
