@@ -8,8 +8,8 @@ document's shingles are merged while short and probed by binary search when
 long, and documents that reach the required overlap are linked.
 
 Large groups of copies don't make all pairs.  Every document is first compared
-with one leader, the document it shares the most first shingles with; then
-only documents that are still apart are compared, with every candidate.
+with a leader that it shares many first shingles with, if need be with a second
+one; then only documents that are still apart are compared with every candidate.
 """
 
 from __future__ import annotations
@@ -193,18 +193,21 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     first = first_shingles(texts, percent).checkpoint()
     posted = first.select(F.explode("first").alias("shingle"), "id", "n")
-    # The document with the least id leads a shingle's list.
-    leaders = posted.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("leader"), F.max("id").alias("last")).where("leader.id < last")
-    lists = posted.join(leaders.select("shingle", "leader"), "shingle").checkpoint()
+    ends = posted.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    lists = posted.join(ends.select("shingle"), "shingle").checkpoint()
+
+    links = spark.createDataFrame([], "query long, other long")
+    grouped = lists.withColumn("root", F.col("id"))
+    # The leader of a list is its least id, then, for documents that are far from that one, one picked by hash.
+    for order in (F.col("id"), F.xxhash64("id")):
+        leaders = grouped.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "id", "n", "root")).alias("leader"))
+        led = grouped.join(leaders, "shingle").where("root != leader.root").groupBy(F.col("id").alias("other"), F.col("leader.id").alias("query"))
+        counted = led.agg(F.count("*").alias("times"), F.first("n").alias("n"), F.first("leader.n").alias("query_n"))
+        best = counted.where(likely(percent)).groupBy("other").agg(F.max_by("query", F.struct("times", -F.col("query"))).alias("query"))
+        links = links.union(similar(best.select("query", "other").checkpoint(), texts, percent)).checkpoint()
+        roots = connected(links).withColumnRenamed("node", "id")
+        grouped = lists.join(roots, "id", "left").select("shingle", "id", "n", F.coalesce("root", "id").alias("root"))
 
-    led = lists.where("leader.id < id").groupBy(F.col("id").alias("other"), F.col("leader.id").alias("query")).agg(
-        F.count("*").alias("times"), F.first("n").alias("n"), F.first("leader.n").alias("query_n")
-    )
-    best = led.where(likely(percent)).groupBy("other").agg(F.max_by("query", F.struct("times", -F.col("query"))).alias("query"))
-    links = similar(best.select("query", "other").checkpoint(), texts, percent).checkpoint()
-    roots = connected(links)
-
-    grouped = lists.join(roots.withColumnRenamed("node", "id"), "id", "left").select("shingle", "id", "n", F.coalesce("root", "id").alias("root"))
     # In a list, all members outside its largest group so far are compared with every member of another group.
     main = grouped.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("groups"))
     apart = grouped.join(main.where("groups > 1"), "shingle").checkpoint()
@@ -216,7 +219,7 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
         F.count("*").alias("times"), F.first(F.least("n", "query_n")).alias("n"), F.first(F.greatest("n", "query_n")).alias("query_n")
     )
     more = similar(counted.where(likely(percent)).select("query", "other").checkpoint(), texts, percent)
-    roots = connected(links.union(more))
+    roots = connected(links.union(more)).withColumnRenamed("node", "id")
 
-    joined = first.select("id", "n").join(roots.withColumnRenamed("node", "id"), "id", "left")
+    joined = first.select("id", "n").join(roots, "id", "left")
     return joined.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))

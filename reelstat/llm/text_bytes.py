@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text whose features are computed together; a longer text is taken alone.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 
 
 def text_bytes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
