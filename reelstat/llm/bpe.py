@@ -21,11 +21,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from reelstat.llm.batches import add_columns
 
 #: Words whose ids a task remembers at once; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Leaves of the trees that are merged together.
 TREE_CELLS = 1 << 18
 #: Texts encoded together.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 500
 
 
 def byte_characters() -> list[str]:
