@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
+#: Rows of a batch that are worked on together; what a function makes of them is held beside the batch.
+ROWS_AT_ONCE = 2000
+
 
 def add_columns(
     df: DataFrame,
@@ -28,8 +31,9 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
                 columns = [batch.column(name) for name in names] + compute(batch.column(source))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

@@ -70,8 +70,8 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
     """The shingles that tasks met most often, sorted; all documents are counted."""
 
     def count(batches):
-        for batch in batches:
-            sets = shingle_sets(batch.column(0))
+        for texts in (batch.column(0).slice(start, 5000) for batch in batches for start in range(0, batch.num_rows, 5000)):
+            sets = shingle_sets(texts)
             found, times = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
             often = times >= LEAST_MET
             yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], names=["shingle", "times"])
