@@ -32,7 +32,7 @@ from reelstat.session import checkpoint_location
 
 WINDOW = 50
 #: Words of the runs whose least hash is a window's signature.
-RUN = 12
+RUN = 16
 #: Different stretches of one signature that a suffix automaton takes in.
 SHARD_STRETCHES = 200
 #: Documents whose ids or spans are sent to every task, at most; beyond it they are joined by shuffle.
