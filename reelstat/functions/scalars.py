@@ -13,8 +13,8 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 # A decimal number: optional sign, digits with an optional point, or a point
 # followed by digits, then an optional exponent.  'NaN' is accepted separately.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"(?i)^nan$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_PATTERN = r"(?i)^nan\z"
 
 # A release year: '19' or '20' followed by two ASCII digits, leftmost match.
 YEAR_PATTERN = r"(19|20)[0-9]{2}"

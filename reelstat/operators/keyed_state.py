@@ -50,18 +50,6 @@ def latest_by_key(writes: DataFrame) -> DataFrame:
     return latest.select("kv_key", "w.kv_value", "w.write_id", "w.ts")
 
 
-def merge_latest(state: DataFrame, batch_writes: DataFrame) -> DataFrame:
-    """Fold a batch of set requests into a latest-value state table.
-
-    A key's stored row is replaced only by a newer valid write (greater
-    ``(ts, write_id)``); new keys are added; rejected and older writes change
-    nothing.  Merging the same batch twice gives the same table.
-    """
-    batch = latest_by_key(batch_writes)
-    both = state.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS))
-    return latest_by_key(both)
-
-
 def key_lookup(reads: DataFrame, state: DataFrame) -> DataFrame:
     """One row per distinct requested key with its stored value, NULL if none."""
     keys = reads.select("kv_key").distinct()

@@ -90,9 +90,3 @@ def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
         for i, f in enumerate(df.schema.fields, start=1)
     ]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
-
-
-def require_rows(df: DataFrame, what: str = "input") -> None:
-    """Raise :class:`EmptyInputError` when ``df`` has no rows (reads one row at most)."""
-    if df.isEmpty():
-        raise EmptyInputError(f"{what} has no rows")

@@ -14,25 +14,33 @@ from pyspark.sql import functions as F
 from reelstat.operators.ranking import number_within_groups, top_k_per_group
 
 
-# Scores up to this size are averaged exactly as decimals; beyond it (no range is
-# enforced on scores) the double average is used so the decimal sum cannot overflow.
-EXACT_MEAN_LIMIT = 1e6
+def _mean_parts(name: str) -> tuple[Column, Column]:
+    """The mean of a score column as a whole number (double) and the exact rest (decimal).
 
+    A double sum can land on 7.06249999... for a mean that is exactly 7.0625,
+    depending on the order of summation.  So the whole parts of the scores are
+    summed as doubles, which is exact, and what follows the point as decimals.
+    An infinite score makes the mean infinite, NaN makes it NaN.
+    """
+    score, count = F.col(name), F.count(name)
+    behind_point = F.nanvl(score % 1, F.lit(0.0))
+    total = F.sum(score - behind_point)
+    mean = F.try_divide(total, count)
+    whole = mean - F.nanvl(mean % 1, F.lit(0.0))
+    left = F.coalesce((total - whole * count).try_cast("decimal(22,10)"), F.lit(0).cast("decimal(22,10)"))
+    return whole, F.try_divide(left + F.sum(behind_point.cast("decimal(12,10)")), count.cast("decimal(12,0)"))
 
-def rounded_mean(name: str, digits: int = 3) -> Column:
-    """Mean of a score column rounded half-up to ``digits``, without float ties.
 
-    A double sum can land on 7.06249999... for a mean that is exactly 7.0625
-    and round the wrong way, depending on summation order.  Scores are
-    therefore averaged as ``decimal(38,10)``, which is exact and independent
-    of partitioning; if any score exceeds ``EXACT_MEAN_LIMIT`` the group falls
-    back to the double average.  Both aggregates are computed in the same pass.
-    """
-    x = F.col(name)
-    exact = F.when(F.abs(x) <= EXACT_MEAN_LIMIT, x.try_cast("decimal(38,10)"))
-    return F.when(
-        F.count(exact) == F.count(x), F.round(F.avg(exact), digits).cast("double")
-    ).otherwise(F.round(F.avg(x), digits))
+def exact_mean(name: str) -> Column:
+    """Mean of a score column that doesn't depend on the order of its rows; equal means are equal doubles."""
+    whole, rest = _mean_parts(name)
+    return whole + rest.cast("double")
+
+
+def rounded_mean(name: str, digits: int = 3) -> Column:
+    """Mean of a score column rounded half-up to ``digits``."""
+    whole, rest = _mean_parts(name)
+    return F.round(whole + F.round(rest, digits).cast("double"), digits)
 
 
 def votes_or_zero() -> Column:
@@ -77,7 +85,7 @@ def genre_means(tags: DataFrame) -> DataFrame:
     """Per genre: tag-row count and unrounded mean score, best mean first."""
     return (
         tags.groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("movie_count"), F.avg("rating").alias("avg_rating"))
+        .agg(F.count(F.lit(1)).alias("movie_count"), exact_mean("rating").alias("avg_rating"))
         .orderBy(F.col("avg_rating").desc(), _asc("genre"))
     )
 
@@ -89,8 +97,7 @@ def top_movies(clean_catalog: DataFrame, n: int = 10) -> DataFrame:
     own top ``n`` and only those reach the final merge.
     """
     return (
-        clean_catalog.where(F.col("rating").isNotNull())
-        .orderBy(*listing_order("movie_id", "title", "genres", "year"))
+        clean_catalog.orderBy(*listing_order("movie_id", "title", "genres", "year"))
         .limit(n)
         .select("movie_id", "title", "rating", "year", "genres", "votes")
     )

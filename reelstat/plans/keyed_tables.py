@@ -16,10 +16,12 @@ table, which is what makes streaming micro-batches safe to replay.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstat.session import checkpoint_location, default_parallelism
 
@@ -70,9 +72,25 @@ def table_buckets(spark: SparkSession, path: str) -> int | None:
     return int(found[0].getPath().getName()[len(_MARKER):])
 
 
-def _mark(spark: SparkSession, path: str, buckets: int) -> None:
+def _mark(spark: SparkSession, path: str, buckets: int, schema: StructType) -> None:
+    """Record the bucket count in the marker's name and the table's columns inside it."""
     fs, _ = _fs_path(spark, path)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}{buckets}"), True).close()
+    marker = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}{buckets}"), True)
+    marker.write(bytearray(schema.json().encode()))
+    marker.close()
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """The table with its partition columns; its recorded columns are known even while it has no row."""
+    fs, _ = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}*"))
+    if not found:
+        return spark.read.parquet(path)
+    marker = fs.open(found[0].getPath())
+    schema = jvm.org.apache.commons.io.IOUtils.toString(marker, "UTF-8")
+    marker.close()
+    return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path) if schema else spark.read.parquet(path)
 
 
 def _resolve_buckets(spark: SparkSession, path: str, requested: int | None) -> int:
@@ -100,24 +118,25 @@ def write_keyed_table(df: DataFrame, path: str, key_cols: Sequence[str], buckets
     """Write ``df`` (one row per key) as a keyed table, replacing the whole table."""
     spark = df.sparkSession
     buckets = buckets or default_parallelism(spark)
+    dealt = df.withColumn(BUCKET, bucket_of(key_cols, buckets))
     (
-        df.withColumn(BUCKET, bucket_of(key_cols, buckets))
-        .hint("rebalance", BUCKET)
+        dealt.hint("rebalance", BUCKET)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    _mark(spark, path, buckets)
+    _mark(spark, path, buckets, dealt.schema)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows without the partition columns."""
-    return spark.read.parquet(path).drop(BUCKET, DAY)
+    return _read(spark, path).drop(BUCKET, DAY)
 
 
 def read_partitions(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows with their ``bucket`` (and ``day``) columns, for pruning."""
-    return spark.read.parquet(path)
+    return _read(spark, path)
 
 
 def append_batch(
@@ -136,17 +155,16 @@ def append_batch(
     """
     exists = table_exists(spark, path)
     buckets = _resolve_buckets(spark, path, buckets)
+    dealt = _partitioned(rows, bucket_cols, buckets, day_col).withColumn("batch_id", F.lit(batch_id))
     (
-        _partitioned(rows, bucket_cols, buckets, day_col)
-        .withColumn("batch_id", F.lit(batch_id))
-        .hint("rebalance", BUCKET, DAY)
+        dealt.hint("rebalance", BUCKET, DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET, DAY, "batch_id")
         .parquet(path)
     )
     if not exists:
-        _mark(spark, path, buckets)
+        _mark(spark, path, buckets, dealt.schema)
     return buckets
 
 
@@ -183,7 +201,7 @@ def upsert(
     merge_order = list(order_cols) if order_cols else ["__src"]
     if exists:
         touched = _partitioned(fresh, bucket_cols, buckets, day_col).select(*part_cols).distinct()
-        stored = spark.read.parquet(path).join(touched, part_cols, "left_semi").select(*columns, F.lit(0).alias("__src"))
+        stored = _read(spark, path).join(touched, part_cols, "left_semi").select(*columns, F.lit(0).alias("__src"))
         candidates = stored.unionByName(fresh)
     else:
         candidates = fresh
@@ -201,4 +219,4 @@ def upsert(
         .parquet(path)
     )
     if not exists:
-        _mark(spark, path, buckets)
+        _mark(spark, path, buckets, merged.schema)

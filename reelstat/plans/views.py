@@ -12,15 +12,25 @@ from reelstat.operators import cleaning
 from reelstat.plans.catalog_queries import clean_listings
 
 GENRE_SUMMARY_OVER_VIEWS = """
+WITH sums AS (
+  -- Whole parts of scores as doubles and what follows the point as decimals: both sums are exact.
+  SELECT genre,
+         COUNT(*) AS movie_count,
+         SUM(rating - NANVL(rating % 1, 0D)) AS total,
+         SUM(CAST(NANVL(rating % 1, 0D) AS DECIMAL(12, 10))) AS behind_point,
+         ROUND(STDDEV_SAMP(rating), 3) AS std_rating
+  FROM movie_genres
+  GROUP BY genre
+), means AS (
+  SELECT *, total / movie_count - NANVL((total / movie_count) % 1, 0D) AS whole FROM sums
+)
 SELECT genre,
-       COUNT(*) AS movie_count,
-       CASE WHEN COUNT(CASE WHEN ABS(rating) <= 1e6 THEN 1 END) = COUNT(rating)
-            THEN CAST(ROUND(AVG(TRY_CAST(rating AS DECIMAL(38, 10))), 3) AS DOUBLE)
-            ELSE ROUND(AVG(rating), 3) END AS avg_rating,
-       ROUND(STDDEV_SAMP(rating), 3) AS std_rating
-FROM movie_genres
-GROUP BY genre
-HAVING COUNT(*) >= 1
+       movie_count,
+       ROUND(whole + CAST(ROUND(
+         (COALESCE(TRY_CAST(total - whole * movie_count AS DECIMAL(22, 10)), 0) + behind_point) / CAST(movie_count AS DECIMAL(12, 0)), 3
+       ) AS DOUBLE), 3) AS avg_rating,
+       std_rating
+FROM means
 ORDER BY avg_rating DESC, movie_count DESC, genre ASC
 """
 

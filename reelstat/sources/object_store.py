@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
 
 
 def object_store_settings(
@@ -48,10 +47,3 @@ def settings_from_environment(prefix: str = "OBJECT_STORE_") -> dict[str, str]:
         region=env.get(prefix + "REGION"),
         path_style=env.get(prefix + "PATH_STYLE", "false").lower() == "true",
     )
-
-
-def session_with_object_store(builder: SparkSession.Builder, settings: dict[str, str]) -> SparkSession:
-    """Apply object-store settings to a session builder and start the session."""
-    for key, value in settings.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()

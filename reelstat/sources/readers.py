@@ -9,7 +9,7 @@ one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Timestamps are written and read with microseconds and an explicit offset, so
 # a round trip through text keeps the exact instant.
@@ -48,7 +48,7 @@ def read_catalog_csv(
     """Read headed CSV: quoted fields, doubled quotes, records spanning lines.
 
     Padding inside fields is kept.  With ``schema`` the columns get those
-    types and no inference pass runs; without it every column is read as
+    types, are found by their header and come in the schema's order; without it every column is read as
     text, which loses nothing.  ``multi_line=False`` makes large single files
     splittable when no record spans lines.
 
@@ -70,9 +70,16 @@ def read_catalog_csv(
     if not empty_as_null:
         # A null marker that never occurs in text: only a truly empty field is NULL.
         reader = reader.option("nullValue", "\u0000")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    if schema is None:
+        return reader.csv(path)
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    headers = reader.csv(path).columns
+    if missing := [field.name for field in wanted if field.name not in headers]:
+        raise ValueError(f"columns not in the header of {path}: {missing}; it has {headers}")
+    # Spark applies a schema by position, so it gets the file's own order, and checks it in every file.
+    types = {field.name: field.dataType for field in wanted}
+    in_file = StructType([StructField(name, types.get(name, StringType())) for name in headers])
+    return reader.schema(in_file).option("enforceSchema", False).csv(path).select(*["`" + name.replace("`", "``") + "`" for name in wanted.names])
 
 
 def read_catalog_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -48,12 +48,3 @@ def write_single_csv(df: DataFrame, base: str | None, name: str) -> str | None:
             .csv(path)
         )
     return path
-
-
-def write_result(df: DataFrame, base: str | None, name: str, fmt: str = "csv") -> str | None:
-    """Write ``df`` under ``<base>/<name>`` as 'parquet' or as one 'csv' file."""
-    if fmt == "parquet":
-        return write_parquet(df, base, name)
-    if fmt == "csv":
-        return write_single_csv(df, base, name)
-    raise ValueError(f"unknown output format {fmt!r}; expected parquet or csv")

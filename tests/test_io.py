@@ -112,3 +112,12 @@ def test_object_store_settings():
     assert s["spark.hadoop.fs.s3a.path.style.access"] == "false"
     assert s["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
     assert s["spark.hadoop.fs.s3a.endpoint.region"] == "r1"
+
+
+def test_csv_columns_are_found_by_header(spark, scratch):
+    with open(os.path.join(scratch, "reordered.csv"), "w") as file:
+        file.write("score,extra,title\n8.5,x,Alpha\n")
+    path = os.path.join(scratch, "reordered.csv")
+    assert read_catalog_csv(spark, path, "title string, score double").collect() == [("Alpha", 8.5)]
+    with pytest.raises(ValueError, match="votes"):
+        read_catalog_csv(spark, path, "title string, votes long")

@@ -60,3 +60,9 @@ def test_minimal_catalog_gets_ids_and_typed_nulls(spark):
     rows = out.collect()
     assert len({r.movie_id for r in rows}) == 3
     assert all(r.genres is None and r.year is None and r.votes is None for r in rows)
+
+
+def test_an_overridden_header_feeds_no_second_field():
+    assert map_headers(["title", "score", "rating"], overrides={"votes": "rating"}) == {
+        "movie_id": None, "title": "title", "rating": "score", "genres": None, "year": None, "votes": "rating",
+    }
