@@ -1,8 +1,8 @@
 """Join documents whose sets of word n-grams (shingles) have a high Jaccard similarity.
 
 All documents order their shingles alike, frequent ones last.  Two similar
-documents then share a shingle among the first few of each, and how many they
-share there bounds their overlap.  These inverted lists of first shingles give
+documents then share a shingle among the first few of each, and where it stands
+there bounds their overlap.  These inverted lists of first shingles give
 candidates, which a T-occurrence search over whole sets settles: the lists of a
 document's shingles are merged while short and probed by binary search when
 long, and documents that reach the required overlap are linked.
@@ -14,6 +14,7 @@ one; then only documents that are still apart are compared with every candidate.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from itertools import groupby
 
@@ -22,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from reelstat.llm.batches import add_columns
 from reelstat.llm.links import connected
@@ -83,37 +84,39 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
 
 
 def first_shingles(documents: DataFrame, percent: int) -> DataFrame:
-    """``id``, the size ``n`` of its set, and ``first``: enough of its shingles to share one with any similar document."""
+    """``id``, the size ``n`` of its set, its ``content``, equal for equal sets, and its ``first`` shingles.
+
+    These are enough to share one with any similar document.
+    """
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
 
     def make():
         known = frequent.value
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            sizes, chosen = [], []
+            sizes, contents, chosen = [], [], []
             for own in shingle_sets(texts):
                 count = len(own) + (-len(own) * percent // 100) + 1 if len(own) else 0
                 common = np.zeros(len(own), bool)
                 if len(known):
                     common = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
                 sizes.append(len(own))
+                contents.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 chosen.append(np.concatenate([own[~common], own[common]])[:count])
-            return [pa.array(sizes, pa.int64()), _lists(chosen)]
+            return [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), _lists(chosen)]
 
         return compute
 
-    return add_columns(documents, "text", {"n": LongType(), "first": ArrayType(LongType())}, make).drop("text")
+    return add_columns(documents, "text", {"n": LongType(), "content": BinaryType(), "first": ArrayType(LongType())}, make).drop("text")
 
 
-def likely(percent: int) -> Column:
-    """Whether sets of sizes ``n`` and ``query_n`` that share ``times`` first shingles can be similar.
+def possible(percent: int, room: str, size: str, other_room: str, other_size: str) -> Column:
+    """Whether two documents can be similar if they share no shingle before the one at hand.
 
-    Beyond the first shingles of one of them they share no more than it has left.
+    The room of a shingle is how many of its document's shingles, itself
+    included, don't come before it; the documents share no more than that.
     """
-    small, large = F.least("n", "query_n"), F.greatest("n", "query_n")
-    beyond = F.ceil(large * percent / F.lit(100) - F.lit(1e-9)) - 1
-    required = F.ceil((small + large) * percent / F.lit(100 + percent) - F.lit(1e-9))
-    return (small * 100 >= large * percent) & (F.col("times") + beyond >= required)
+    return F.least(room, other_room) * (100 + percent) >= (F.col(size) + F.col(other_size)) * percent
 
 
 def occurring(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
@@ -192,7 +195,11 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
     checkpoint_location(spark)
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     first = first_shingles(texts, percent).checkpoint()
-    posted = first.select(F.explode("first").alias("shingle"), "id", "n")
+    # Texts with the same shingles are linked right away, and only the first of them goes on.
+    firsts = first.where("n > 0").groupBy("content").agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
+    copies = first.select("id", "content").join(firsts, "content").where("id != root").select("root", "id").checkpoint()
+    posted = first.join(copies, "id", "left_anti").select("id", "n", F.posexplode("first").alias("place", "shingle"))
+    posted = posted.select("shingle", "id", "n", (F.col("n") - F.col("place")).alias("room"))
     ends = posted.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     lists = posted.join(ends.select("shingle"), "shingle").checkpoint()
 
@@ -200,26 +207,30 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
     grouped = lists.withColumn("root", F.col("id"))
     # The leader of a list is its least id, then, for documents that are far from that one, one picked by hash.
     for order in (F.col("id"), F.xxhash64("id")):
-        leaders = grouped.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "id", "n", "root")).alias("leader"))
-        led = grouped.join(leaders, "shingle").where("root != leader.root").groupBy(F.col("id").alias("other"), F.col("leader.id").alias("query"))
-        counted = led.agg(F.count("*").alias("times"), F.first("n").alias("n"), F.first("leader.n").alias("query_n"))
-        best = counted.where(likely(percent)).groupBy("other").agg(F.max_by("query", F.struct("times", -F.col("query"))).alias("query"))
+        leaders = grouped.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "id", "n", "room", "root")).alias("leader"))
+        led = grouped.join(leaders, "shingle").where((F.col("root") != F.col("leader.root")) & possible(percent, "room", "n", "leader.room", "leader.n"))
+        counted = led.groupBy(F.col("id").alias("other"), F.col("leader.id").alias("query")).agg(F.count("*").alias("times"))
+        best = counted.groupBy("other").agg(F.max_by("query", F.struct("times", -F.col("query"))).alias("query"))
         links = links.union(similar(best.select("query", "other").checkpoint(), texts, percent)).checkpoint()
         roots = connected(links).withColumnRenamed("node", "id")
-        grouped = lists.join(roots, "id", "left").select("shingle", "id", "n", F.coalesce("root", "id").alias("root"))
+        grouped = lists.join(roots, "id", "left").select("shingle", "id", "n", "room", F.coalesce("root", "id").alias("root"))
 
     # In a list, all members outside its largest group so far are compared with every member of another group.
     main = grouped.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("groups"))
     apart = grouped.join(main.where("groups > 1"), "shingle").checkpoint()
-    one = apart.where("root != main").select("shingle", F.col("id").alias("query"), F.col("n").alias("query_n"), F.col("root").alias("query_root"))
-    other = apart.select("shingle", F.col("id").alias("other"), "n", "root", (F.col("root") == F.col("main")).alias("in_main"))
-    pairs = one.join(other, "shingle").where((F.col("root") != F.col("query_root")) & (F.col("in_main") | (F.col("query") < F.col("other"))))
-    # A pair may come from lists of different main groups, so in either order.
-    counted = pairs.groupBy(F.least("query", "other").alias("query"), F.greatest("query", "other").alias("other")).agg(
-        F.count("*").alias("times"), F.first(F.least("n", "query_n")).alias("n"), F.first(F.greatest("n", "query_n")).alias("query_n")
+    one = apart.where("root != main").select("shingle", *(F.col(name).alias(f"query_{name}") for name in ("id", "n", "room", "root")))
+    other = apart.withColumn("in_main", F.col("root") == F.col("main"))
+    pairs = one.join(
+        other,
+        (one["shingle"] == other["shingle"])
+        & (F.col("root") != F.col("query_root"))
+        & (F.col("in_main") | (F.col("query_id") < F.col("id")))
+        & possible(percent, "room", "n", "query_room", "query_n"),
     )
-    more = similar(counted.where(likely(percent)).select("query", "other").checkpoint(), texts, percent)
-    roots = connected(links.union(more)).withColumnRenamed("node", "id")
+    # A pair may come from lists of different main groups, so in either order.
+    found = pairs.select(F.least("query_id", "id").alias("query"), F.greatest("query_id", "id").alias("other")).distinct()
+    more = similar(found.checkpoint(), texts, percent)
+    roots = connected(links.union(more).union(copies)).withColumnRenamed("node", "id")
 
     joined = first.select("id", "n").join(roots, "id", "left")
     return joined.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
