@@ -11,7 +11,8 @@ every stretch is streamed through it for its matching statistics.
 
 Automata go where the documents are that can match, by signature; sending them
 all to every task would grow with the square of the corpus.  Where very many
-different stretches share a signature, their windows are compared by hash.
+different stretches share a signature, they are cut again by longer runs, and
+only windows of pieces that still differ are compared, by hash.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from reelstat.session import checkpoint_location
 WINDOW = 50
 #: Words of the runs whose least hash is a window's signature.
 RUN = 16
+#: Words of the runs that cut stretches again where very many share a signature.
+LONG_RUN = 40
 #: Different stretches of one signature that a suffix automaton takes in.
 SHARD_STRETCHES = 200
 #: Documents whose ids or spans are sent to every task, at most; beyond it they are joined by shuffle.
@@ -165,6 +168,20 @@ def _fetch(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return add_columns(joined, "both", {"parts": ArrayType(part)}, lambda: compute).select("id", F.inline("parts"))
 
 
+def _compare(every: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """Stretches that a document with a lesser id has, too, and the different ones of each signature.
+
+    Of equal stretches the latter hold only the first, with the columns
+    ``carried`` and how many different ones, ``contents``, its signature has.
+    """
+    contents = every.groupBy("signature", "content").agg(F.min(F.struct("id", "start", "count", *carried)).alias("first"), F.max("id").alias("last"))
+    shared = contents.groupBy("signature").agg(F.count("*").alias("contents"), F.min("first.id").alias("low"), F.max("last").alias("high")).where("low < high")
+    known = contents.join(shared.select("signature", "contents"), "signature").checkpoint()
+    copied = known.where(F.col("first.id") < F.col("last")).select("signature", "content", F.col("first.id").alias("first_id"))
+    copies = every.join(copied, ["signature", "content"]).where("id > first_id").select("id", "start", "count")
+    return copies, known.where("contents > 1").select("signature", "contents", "first.*")
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:
     """(id, start, count) of windows of ``documents`` (id, text) that a document with a lesser id has, too."""
     stretches = StructType([StructField("id", LongType()), *(StructField(n, LongType()) for n in ("signature", "content")), *(StructField(n, IntegerType()) for n in ("start", "count"))])
@@ -177,13 +194,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, run: int = RUN)
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=stretches.names)
 
     every = documents.select("id", "text").mapInArrow(cut, stretches)
-    contents = every.groupBy("signature", "content").agg(F.min(F.struct("id", "start", "count")).alias("first"), F.max("id").alias("last"))
-    shared = contents.groupBy("signature").agg(F.count("*").alias("contents"), F.min("first.id").alias("low"), F.max("last").alias("high")).where("low < high")
-    known = contents.join(shared.select("signature", "contents"), "signature").checkpoint()
-    copied = known.where(F.col("first.id") < F.col("last")).select("signature", "content", F.col("first.id").alias("first_id"))
-    copies = every.join(copied, ["signature", "content"]).where("id > first_id").select("id", "start", "count")
-
-    different = known.where("contents > 1").select("signature", "contents", "first.*")
+    copies, different = _compare(every)
     length = (F.col("count") + window - 1).alias("length")
     few = _fetch(documents, different.where(F.col("contents") <= SHARD_STRETCHES).select("id", "signature", "start", length))
 
@@ -200,18 +211,25 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, run: int = RUN)
     slots = max(1, different.count() // 5000)
     matched = few.groupBy(F.pmod(F.xxhash64("signature"), F.lit(slots))).applyInPandas(match, "id long, start int, count int")
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owner, start, words in zip(*(batch.column(name).to_pylist() for name in ("id", "start", "words"))):
-                windows = window_hashes(np.array(words, np.int64).view(np.uint64), window).view(np.int64)
-                columns = [pa.array(np.full(len(windows), owner)), pa.array(start + np.arange(len(windows), dtype=np.int32)), pa.array(windows)]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "hash"])
-
+                words = np.array(words, np.int64).view(np.uint64)
+                signature = signatures(words, window, max(run, min(LONG_RUN, window)))
+                starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+                counts = np.diff(np.append(starts, len(signature)))
+                content = _content(words, starts, counts + window - 1)
+                hashes = np.split(window_hashes(words, window).view(np.int64), starts[1:])
+                columns = [np.full(len(starts), owner), signature[starts].view(np.int64), content.view(np.int64), (start + starts).astype(np.int32), counts.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(hashes, pa.list_(pa.int64()))], names=pieces.names)
+
+    pieces = StructType([*stretches.fields, StructField("hashes", ArrayType(LongType()))])
     many = _fetch(documents, different.where(F.col("contents") > SHARD_STRETCHES).select("id", "signature", "start", length))
-    windows = many.mapInArrow(hashed, "id long, start int, hash long").checkpoint()
+    more_copies, still_different = _compare(many.mapInArrow(recut, pieces).checkpoint(), "hashes")
+    windows = still_different.select("id", "start", F.posexplode("hashes").alias("place", "hash")).select("id", (F.col("start") + F.col("place")).alias("start"), "hash")
     earliest = windows.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     alike = windows.join(earliest, "hash").where("id > low").select("id", "start", F.lit(1).alias("count"))
-    return copies.union(matched).union(alike)
+    return copies.union(matched).union(more_copies).union(alike)
 
 
 def remove_repeated(documents: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
