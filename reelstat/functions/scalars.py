@@ -88,6 +88,19 @@ def is_blank(c: Column | str, source_type: DataType | None = None) -> Column:
     return c.isNull() | (F.trim(c.cast("string"), F.lit(" ")) == "")
 
 
+def tag_pieces(c: Column | str) -> Column:
+    """The pieces of a delimited tag list; see :func:`split_tags` for what an empty one means.
+
+    Exploding this plain split keeps the step inside generated code, which a
+    function over the array's elements would prevent.
+    """
+    return F.split(F.regexp_replace(_as_column(c), ASCII_WHITESPACE, ""), TAG_DELIMITERS, -1)
+
+
+def named_tag(piece: Column, placeholder: str) -> Column:
+    return F.when(piece == "", F.lit(placeholder)).otherwise(piece)
+
+
 def split_tags(c: Column | str, placeholder: str = "Unknown") -> Column:
     """Split a delimited tag list into an array of tags.
 
@@ -96,9 +109,12 @@ def split_tags(c: Column | str, placeholder: str = "Unknown") -> Column:
     Every piece is kept, also empty ones at either end, and an empty piece
     becomes ``placeholder``; repeated tags are not merged.
     """
-    squeezed = F.regexp_replace(_as_column(c), ASCII_WHITESPACE, "")
-    pieces = F.split(squeezed, TAG_DELIMITERS, -1)
-    return F.transform(pieces, lambda p: F.when(p == "", F.lit(placeholder)).otherwise(p))
+    return F.transform(tag_pieces(c), lambda piece: named_tag(piece, placeholder))
+
+
+def word_pieces(c: Column | str) -> Column:
+    """The text between separators, empty at either end of a line that begins or ends with one."""
+    return F.split(_as_column(c), WORD_SEPARATORS, -1)
 
 
 def split_words(c: Column | str) -> Column:
@@ -107,5 +123,4 @@ def split_words(c: Column | str) -> Column:
     Case and punctuation are kept; a blank line gives an empty array and NULL
     gives NULL, so neither yields a word when exploded.
     """
-    parts = F.split(_as_column(c), WORD_SEPARATORS, -1)
-    return F.filter(parts, lambda w: w != "")
+    return F.filter(word_pieces(c), lambda w: w != "")

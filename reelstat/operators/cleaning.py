@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.functions.scalars import split_tags
+from reelstat.functions.scalars import named_tag, tag_pieces
 
 GENRE_PLACEHOLDER = "Unknown"
 YEAR_PLACEHOLDER = -1
@@ -39,7 +39,8 @@ def rejected(standard: DataFrame) -> DataFrame:
 
 def explode_genres(clean_catalog: DataFrame, source: str = "genres", target: str = "genre") -> DataFrame:
     """One row per genre token of each clean row (see :func:`split_tags`)."""
-    return clean_catalog.withColumn(target, F.explode(split_tags(F.col(source), GENRE_PLACEHOLDER)))
+    pieces = clean_catalog.withColumn(target, F.explode(tag_pieces(F.col(source))))
+    return pieces.withColumn(target, named_tag(F.col(target), GENRE_PLACEHOLDER))
 
 
 def latest_per_movie(standard_with_crawl: DataFrame, crawl_col: str = "crawled_at", source_col: str = "page_url") -> DataFrame:

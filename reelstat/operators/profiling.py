@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.scalars import is_blank
 from reelstat.operators.cleaning import is_usable
+from reelstat.operators.schema import quoted
 
 
 class EmptyInputError(ValueError):
@@ -27,7 +28,7 @@ def missing_ratio(df: DataFrame) -> DataFrame:
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     exprs = [
-        F.round(F.avg(is_blank(F.col(f"`{name}`"), types[name]).cast("int")), 4).alias(name)
+        F.round(F.avg(is_blank(quoted(name), types[name]).cast("int")), 4).alias(name)
         for name in df.columns
     ]
     return df.agg(*exprs)

@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.functions.scalars import split_words
+from reelstat.functions.scalars import word_pieces
 from reelstat.operators.ranking import top_k_per_group
 
 
 def words(lines: DataFrame, text_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """One row per word occurrence: the ``keep`` columns plus ``word``."""
-    return lines.select(*keep, F.explode(split_words(F.col(text_col))).alias("word"))
+    return lines.select(*keep, F.explode(word_pieces(F.col(text_col))).alias("word")).where(F.col("word") != "")
 
 
 def word_counts(lines: DataFrame, text_col: str = "value", by: Sequence[str] = ()) -> DataFrame:

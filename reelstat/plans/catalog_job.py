@@ -55,7 +55,7 @@ def _profile(raw: DataFrame, header_overrides=None) -> tuple[dict, dict, dict]:
     std_types = {f.name: f.dataType for f in schema.STANDARD_SCHEMA.fields}
     raw_names = [f"r{i}" for i in range(len(raw.columns))]
     flat = raw.select(
-        *[F.col(f"`{c}`").alias(a) for c, a in zip(raw.columns, raw_names)],
+        *[schema.quoted(c).alias(a) for c, a in zip(raw.columns, raw_names)],
         *[c.alias(f"s_{n}") for c, n in zip(std_cols, schema.STANDARD_SCHEMA.names)],
     )
     usable = cleaning.is_usable("s_title", "s_rating")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -93,3 +94,10 @@ def test_latest_value_is_one_shuffle(spark, tables):
 
 def test_word_counts_are_one_shuffle(spark, tables):
     assert _exchanges(tq.corpus_word_counts(spark, tables)) == ["hashpartitioning"]
+
+
+@pytest.mark.parametrize("query", [cq.genre_tags, tq.corpus_word_counts])
+def test_tags_and_words_are_exploded_in_generated_code(spark, tables, query):
+    df = query(spark, tables)
+    df.collect()
+    assert re.search(r"\*\(\d+\) Generate explode", plan(df))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelstat.operators.profiling import missing_ratio
 from reelstat.operators.schema import MissingColumnError, map_headers, normalize_header, standardize
 
 
@@ -66,3 +67,8 @@ def test_an_overridden_header_feeds_no_second_field():
     assert map_headers(["title", "score", "rating"], overrides={"votes": "rating"}) == {
         "movie_id": None, "title": "title", "rating": "score", "genres": None, "year": None, "votes": "rating",
     }
+
+
+def test_missing_ratio_of_a_header_with_a_backtick(spark):
+    df = spark.createDataFrame([("x",), (" ",)], ["a`b"])
+    assert missing_ratio(df).first()[0] == 0.5
