@@ -67,10 +67,10 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best partners of every twentieth embedding, by inner product of whole-number components."""
+    """The twenty best partners of every twentieth embedding, by inner product of whole-number components."""
     vectors = table(spark, folder, "embeddings")
     scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(64 * x.cast("double")).cast("double")))
-    found = vector_search.nearest(vectors.withColumn("embedding", scaled), F.pmod("vec_id", F.lit(20)) == 0)
+    found = vector_search.nearest(vectors.withColumn("embedding", scaled), F.pmod("vec_id", F.lit(20)) == 0, k=20)
     return found.withColumn("score", F.col("score").cast("long"))
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstat.llm import bpe, chat, cleaning_rules, language, mixing, personal_data, quality, vector_search
+from reelstat.llm import bpe, chat, cleaning_rules, language, mixing, personal_data, quality, queries, vector_search
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Invented texts and personal data; the card number is a well-known test number.
@@ -84,6 +84,11 @@ def test_search_equals_all_products(spark):
     assert vector_search.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_twenty_partners_of_every_query_vector(spark, data_root):
+    found = queries.nearest_vectors(spark, f"{data_root}/sf0.01").groupBy("query_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks")).collect()
+    assert len(found) == 25 and all(row.ranks == list(range(1, 21)) for row in found)
+
+
 def test_mixing_reaches_its_weights(spark, documents):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"), F.lit("ten chars.").alias("text"))
     mixed = mixing.mix_sources(rows, {"big": 1.0, None: 3.0})
