@@ -13,6 +13,10 @@ Automata go where the documents are that can match, by signature; sending them
 all to every task would grow with the square of the corpus.  Where very many
 different stretches share a signature, they are cut again by longer runs, and
 only windows of pieces that still differ are compared, by hash.
+
+Of equal stretches in one document only the first is compared.  What is found
+there holds for every equal window of the document, so those are looked up in
+its text before words are removed.
 """
 
 from __future__ import annotations
@@ -183,7 +187,10 @@ def _compare(every: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:
-    """(id, start, count) of windows of ``documents`` (id, text) that a document with a lesser id has, too."""
+    """(id, start, count) of windows of ``documents`` (id, text) that a document with a lesser id has, too.
+
+    Of equal windows in one document at least one is among them.
+    """
     stretches = StructType([StructField("id", LongType()), *(StructField(n, LongType()) for n in ("signature", "content")), *(StructField(n, IntegerType()) for n in ("start", "count"))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,6 +239,17 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, run: int = RUN)
     return copies.union(matched).union(more_copies).union(alike)
 
 
+def _equal_windows(data: bytes, spans: list[dict[str, int]], window: int) -> np.ndarray:
+    """Where windows of a text begin that equal one of the windows in ``spans``, those included."""
+    words, _ = word_hashes(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    starts = np.arange(len(words) - window + 1)
+    hashes = _content(words, starts, np.full(len(starts), window))
+    found = np.zeros(len(starts), bool)
+    for span in spans:
+        found[span["start"] : span["start"] + span["count"]] = True
+    return np.flatnonzero(found | np.isin(hashes, hashes[found]))
+
+
 def remove_repeated(documents: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without the words covered by a window that also starts in a document with a lesser ``key``.
 
@@ -250,13 +268,14 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW, key: str = "doc_
     def compute(both: pa.StructArray) -> list[pa.Array]:
         total, removed, kept = [], [], []
         for value, spans in zip(both.field("text").to_pylist(), both.field("spans").to_pylist()):
-            words = (value or "").encode().split()
+            data = (value or "").encode()
+            words = data.split()
             total.append(len(words))
             if spans:
+                starts = _equal_windows(data, spans, window)
                 change = np.zeros(len(words) + 1, np.int64)
-                for span in spans:
-                    change[span["start"]] += 1
-                    change[span["start"] + span["count"] + window - 1] -= 1
+                change[starts] += 1
+                change[starts + window] -= 1
                 words = [words[at] for at in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
             removed.append(total[-1] - len(words))
             kept.append(b" ".join(words).decode())

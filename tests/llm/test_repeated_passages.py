@@ -49,5 +49,16 @@ def test_overlapping_passages(spark, monkeypatch, stretches):
     assert found(documents) == by_reading(texts)
 
 
+@pytest.mark.parametrize("stretches", [0, 200])
+def test_passage_several_times_in_a_later_document(spark, monkeypatch, stretches):
+    """Made-up texts: the later document repeats a block that holds the earlier one's passage."""
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", stretches)
+    passage, before, after, other = ([f"{name}{n}" for n in range(60)] for name in ("p", "b", "a", "o"))
+    texts = {3: " ".join(other + passage + other[::-1]), 5: " ".join((before + passage + after) * 3)}
+    expected = by_reading(texts)
+    assert expected[5][1] == 180
+    assert found(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
+
+
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == {}
