@@ -9,8 +9,10 @@ documents that mention the entity, too.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
@@ -66,10 +68,16 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def neighbours(text: str, start: int, end: int, reach: int) -> list[str]:
-    """The lower-cased words next to a span, at most ``reach`` on each side."""
-    near = WORD.findall(text[max(0, start - 20 * reach) : start])[-reach:] + WORD.findall(text[end : end + 20 * reach])[:reach]
-    return [word.lower() for word in near]
+def neighbours(text: str, words: list[tuple[int, int]], start: int, end: int, reach: int) -> list[str]:
+    """The lower-cased words next to a span, at most ``reach`` on each side, nearest first.
+
+    ``words`` has start and end of every word of ``text``.  Of a word that runs
+    into the span, the part outside counts if it is long enough for a word.
+    """
+    left, right = bisect_left(words, start, key=itemgetter(0)), bisect_right(words, end, key=itemgetter(1))
+    before = [text[first : min(last, start)] for first, last in reversed(words[max(0, left - reach - 1) : left])]
+    after = [text[max(first, end) : last] for first, last in words[right : right + reach + 1]]
+    return [word.lower() for side in (before, after) for word in list(filter(WORD.fullmatch, side))[:reach]]
 
 
 def _mentions(texts: pa.Array, reach: int) -> pa.Array:
@@ -77,7 +85,9 @@ def _mentions(texts: pa.Array, reach: int) -> pa.Array:
     rows = []
     for text in texts.to_pylist():
         text = text or ""
-        rows.append([{"entity": text[start:end].lower(), "words": neighbours(text, start, end, reach)} for _, start, end in find_entities(text)])
+        found = find_entities(text)
+        words = [match.span() for match in WORD.finditer(text)] if found else []
+        rows.append([{"entity": text[start:end].lower(), "words": neighbours(text, words, start, end, reach)} for _, start, end in found])
     return pa.array(rows, kind)
 
 

@@ -128,3 +128,13 @@ def test_personal_data_and_words_that_reveal_it(spark, documents):
     rows = spark.createDataFrame(list(enumerate([*near, *others])), "doc_id long, text string")
     texts = {r.doc_id: r.sanitised for r in personal_data.protect(rows).collect()}
     assert texts[0] == "Monday writes [TERM] at [EMAIL] today" and texts[9] == "somebody writes at [EMAIL] today"
+
+
+def test_revealing_words_far_from_their_entity(spark):
+    # Contexts are invented: one name always stands by one address, with a long rule between them.
+    rule = "=" * 150
+    near = [f"{w} writes Quentin {rule} q@mail.example today" for w in ("Monday", "Tuesday", "Friday", "Sunday")]
+    others = [f"somebody writes at user{n}@mail.example today" for n in range(40)]
+    rows = spark.createDataFrame(list(enumerate([*near, *others])), "doc_id long, text string")
+    texts = {r.doc_id: r.sanitised for r in personal_data.protect(rows).collect()}
+    assert texts[0] == f"Monday writes [TERM] {rule} [EMAIL] today" and texts[9] == "somebody writes at [EMAIL] today"
