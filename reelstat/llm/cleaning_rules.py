@@ -75,29 +75,26 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
 def _count_repeats(documents: DataFrame, windows: str) -> DataFrame:
     """Add ``n_repeat_words``: how many words the windows cover whose hash the array ``windows`` holds twice or more.
 
-    Each hash is shifted to make room for its place and the numbers are
-    sorted, so repeated windows become neighbours.  Most texts repeat no
-    window, which a count of distinct hashes settles, and go on with no numbers.
+    Whole hashes are sorted together with their places, so repeated windows
+    become neighbours.  Most texts repeat no window, which a count of distinct
+    hashes settles, and go on with nothing to sort.
     """
-    bits, ordered = F.col("__bits"), F.col("__ordered")
-    shifted = lambda number: F.call_function("shiftleft", number, bits)
-    hash_of = lambda number: F.call_function("shiftright", number, bits)
-    numbered = F.sort_array(F.transform(windows, lambda hash_, at: shifted(hash_).bitwiseOR(at.cast("long"))))
+    ordered = F.col("__ordered")
+    placed = F.sort_array(F.transform(windows, lambda hash_, at: F.struct(hash_.alias("hash"), at.cast("long").alias("at"))))
     repeated = F.filter(
         ordered,
-        lambda own, at: (hash_of(own) == hash_of(F.get(ordered, at + 1))) | (hash_of(own) == hash_of(F.get(ordered, at - 1))),
+        lambda own, at: (own["hash"] == F.get(ordered, at + 1)["hash"]) | (own["hash"] == F.get(ordered, at - 1)["hash"]),
     )
     covered = F.aggregate(
-        F.sort_array(F.transform(repeated, lambda number: number - shifted(hash_of(number)))),
+        F.sort_array(F.transform(repeated, lambda one: one["at"])),
         F.struct(F.lit(0).cast("long").alias("count"), F.lit(-3).cast("long").alias("last")),
         lambda done, at: F.struct((done["count"] + F.least(F.lit(3), at - done["last"])).alias("count"), at.alias("last")),
         lambda done: done["count"],
     )
     return (
-        documents.withColumn("__bits", F.length(F.bin(F.size(windows))))
-        .withColumn("__ordered", F.when(F.size(F.array_distinct(windows)) < F.size(windows), numbered).otherwise(F.array().cast("array<bigint>")))
+        documents.withColumn("__ordered", F.when(F.size(F.array_distinct(windows)) < F.size(windows), placed).otherwise(F.array().cast("array<struct<hash:bigint,at:bigint>>")))
         .withColumn("n_repeat_words", covered)
-        .drop("__bits", "__ordered")
+        .drop("__ordered")
     )
 
 

@@ -116,6 +116,11 @@ def test_word_and_line_counts(spark, documents):
     assert found[-2].cleaned == "A whole sentence stands here." and found[-2].kept_by_lines and not found[-1].kept_by_lines
 
 
+def test_windows_whose_hashes_differ_in_their_top_bits_only(spark):
+    rows = spark.createDataFrame([([5, 5, 9, 0, 9 + (1 << 62), 1, 2],)], "windows array<long>")
+    assert cleaning_rules._count_repeats(rows, "windows").first().n_repeat_words == 4
+
+
 def test_personal_data_and_words_that_reveal_it(spark, documents):
     found = {r.doc_id: r for r in personal_data.protect(documents).collect()}
     assert found[0].sanitised is None and found[1].sanitised == ""
