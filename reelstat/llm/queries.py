@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import bpe, chat, cleaning_rules, language, mixing, near_duplicates, personal_data, quality, repeated_passages, vector_search
+from reelstat.llm import bpe, chat, cleaning_rules, language, mixing, near_duplicates, periodic_runs, personal_data, quality, repeated_passages, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +109,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.label_languages(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted")
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document: its stretches of words that go round in a short cycle, the longest one, and what is left of the text."""
+    runs = F.col("runs")
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    return periodic_runs.collapse_runs(documents).withColumn("__longest", longest).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        (-F.col("__longest.col2")).alias("start"),
+        F.col("__longest.length").alias("length"),
+        (-F.col("__longest.col3")).alias("period"),
+        F.floor(1000 * F.col("__longest.length") / -F.col("__longest.col3")).alias("exponent_milli"),
+        digest(F.array_join(lines, "")).alias("runs_sha256"),
+        digest(F.col("collapsed_text")).alias("collapsed_sha256"),
+    )
