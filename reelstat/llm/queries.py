@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import bpe, chat, cleaning_rules, language, mixing, near_duplicates, periodic_runs, personal_data, quality, repeated_passages, vector_search
+from reelstat.llm import bpe, chat, cleaning_rules, language, mixing, near_duplicates, periodic_runs, personal_data, quality, repeated_passages, vector_search, web_archives
+from reelstat.session import work_location
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -126,3 +127,10 @@ def run_digests(documents: DataFrame) -> DataFrame:
         digest(F.array_join(lines, "")).alias("runs_sha256"),
         digest(F.col("collapsed_text")).alias("collapsed_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, written to a web archive and read back: its payload's size and digest, and the page that holds it if another does."""
+    packages = web_archives.write_archive(table(spark, folder, "pages"), work_location(spark, "web-archive"))
+    records = web_archives.read_archive(packages, with_payload=False)
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
