@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from reelstat.llm.batches import add_columns
 from reelstat.llm.text_bytes import text_bytes
-from reelstat.llm.words import BLANK, find_words
+from reelstat.llm.words import cut_words
 
 #: Words of the shortest run, and how often a run must hold its period.
 LEAST_WORDS = 6
@@ -32,14 +32,6 @@ ASKED_AT_ONCE = 1 << 20
 RUN = StructType([StructField(name, LongType()) for name in ("start", "length", "period")])
 
 
-def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All words as strings, and where each text's words begin in that list."""
-    starts, ends, first = find_words(data, offsets)
-    places = np.append(0, np.cumsum(ends - starts))
-    buffers = [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data[~BLANK[data]])]
-    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), first
-
-
 class SuffixOrder:
     """The suffixes of several texts, sorted text by text.
 

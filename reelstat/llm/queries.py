@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import bpe, chat, cleaning_rules, language, mixing, near_duplicates, periodic_runs, personal_data, quality, repeated_passages, vector_search, web_archives
+from reelstat.llm import bpe, chat, cleaning_rules, language, lexical_search, mixing, near_duplicates, periodic_runs, personal_data, quality, repeated_passages, vector_search, web_archives
 from reelstat.session import work_location
 
 
@@ -134,3 +134,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     packages = web_archives.write_archive(table(spark, folder, "pages"), work_location(spark, "web-archive"))
     records = web_archives.read_archive(packages, with_payload=False)
     return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))

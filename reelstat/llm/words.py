@@ -1,10 +1,11 @@
-"""Words of a batch of texts as 64-bit hashes.  A word is a run of bytes other than ASCII white space."""
+"""Words of a batch of texts, themselves or as 64-bit hashes.  A word is a run of bytes other than ASCII white space."""
 
 from __future__ import annotations
 
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 FACTOR = 0x9E3779B97F4A7C15
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -41,6 +42,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(stops & letter[:-1]) + 1, np.searchsorted(starts, offsets)
 
 
+def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words as strings, and where each text's words begin in that list."""
+    starts, ends, first = find_words(data, offsets)
+    places = np.append(0, np.cumsum(ends - starts))
+    buffers = [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data[~BLANK[data]])]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), first
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words begin in that list; ``lower`` folds A-Z first."""
     starts, ends, first = find_words(data, offsets)
