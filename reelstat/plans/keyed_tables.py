@@ -1,40 +1,50 @@
-"""Keyed tables on plain Parquet that can be updated in place by key.
-
-A keyed table is partitioned into ``bucket=<n>`` folders by a hash of its key;
-the number of buckets is fixed when the table is created (by default the
-session's shuffle partitions, so it follows how the cluster is sized) and is
-recorded in a ``_BUCKETS_<n>`` marker file that later upserts read.  Writes
-use Spark's ``rebalance`` hint on the partition columns: small partitions come
-out as about one file each, and adaptive execution splits a partition that a
-hot key makes large over several tasks.
-An upsert reads only the buckets its updates touch, merges them with the
-updates, pins the merge with a checkpoint (so the rewrite no longer depends
-on the files it replaces) and overwrites just those buckets with Spark's
-dynamic partition overwrite.  Applying the same updates twice gives the same
+"""Keyed tables on plain Parquet that can be updated by key and never lose one.
+
+A keyed table is partitioned into ``bucket=<n>`` folders by a hash of its key
+(and, if wished, into days); the number of buckets is fixed when the table is
+created, by default the session's shuffle partitions, so it follows how the
+cluster is sized.  Writes use Spark's ``rebalance`` hint on the partition
+columns: small partitions come out as about one file each, and adaptive
+execution splits a partition that a hot key makes large over several tasks.
+
+No write touches a file that readers use.  It puts the partitions it changes
+into a ``version=...`` folder of its own, beside the old ones, and then switches
+the table in one step: the next numbered file in ``_versions`` says which folder
+holds each partition.  A job that stops before that leaves the table as it was,
+one that stops later has done its work.  An upsert reads only the partitions
+that its updates touch, and applying the same updates twice gives the same
 table, which is what makes streaming micro-batches safe to replay.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstat.session import checkpoint_location, default_parallelism
+from reelstat.session import default_parallelism
 
 BUCKET = "bucket"
 DAY = "day"
 DEFAULT_BUCKETS = None
-_MARKER = "_BUCKETS_"
+VERSION = "version"
+#: Version folders that this process wrote; it removes them once they are out of use, and no others.
+_written: set[str] = set()
 
 
 class BucketMismatch(ValueError):
     """An upsert asked for a bucket count other than the table's."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two jobs changed a table at once; the second one's changes aren't in it."""
+
+
 def bucket_of(key_cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key_cols]), F.lit(buckets)).cast("int")
 
@@ -52,54 +62,96 @@ def _partitioned(df: DataFrame, bucket_cols: Sequence[str], buckets: int, day_co
     return out
 
 
+@dataclass(frozen=True)
+class Contents:
+    """What a table consists of: its columns, and the version that holds each partition."""
+
+    number: int
+    buckets: int
+    columns: dict
+    parts: dict[str, str]
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs_path(spark, path)
-    return fs.exists(hadoop_path)
-
-
-def table_buckets(spark: SparkSession, path: str) -> int | None:
-    """The bucket count recorded with the table, None if it has no marker."""
-    fs, _ = _fs_path(spark, path)
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}*"))
+def _contents(spark: SparkSession, path: str) -> Contents | None:
+    """The table's current contents, None if there is no table."""
+    fs, pattern = _fs_path(spark, f"{path.rstrip('/')}/_versions/*.json")
+    found = fs.globStatus(pattern)
     if not found:
         return None
-    return int(found[0].getPath().getName()[len(_MARKER):])
+    latest = fs.open(max((status.getPath() for status in found), key=lambda file: file.getName()))
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(latest, "UTF-8")
+    latest.close()
+    return Contents(**json.loads(text))
+
+
+def _switch(spark: SparkSession, path: str, contents: Contents) -> None:
+    """Make ``contents`` the current ones, by a rename, so that no reader sees half of them."""
+    folder = f"{path.rstrip('/')}/_versions"
+    fs, draft = _fs_path(spark, f"{folder}/{uuid.uuid4().hex}.draft")
+    _, final = _fs_path(spark, f"{folder}/{contents.number:012d}.json")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(asdict(contents)).encode()))
+    stream.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise ConcurrentWrite(f"another job has changed {path} meanwhile")
+
+
+def _write_version(rows: DataFrame, path: str, part_cols: Sequence[str]) -> dict[str, str]:
+    """Write ``rows`` beside what the table holds; the partitions written and their version."""
+    spark, version = rows.sparkSession, f"v{uuid.uuid4().hex}"
+    folder = f"{path.rstrip('/')}/{VERSION}={version}"
+    rows.hint("rebalance", *part_cols).write.partitionBy(*part_cols).parquet(folder)
+    _written.add(folder)
+    fs, pattern = _fs_path(spark, folder + "".join(f"/{column}=*" for column in part_cols))
+    found = (status.getPath().toString() for status in fs.globStatus(pattern) or [])
+    return {part.split(f"/{VERSION}={version}/", 1)[1]: version for part in found}
+
+
+def _replace(spark: SparkSession, path: str, before: Contents | None, buckets: int, schema: StructType, parts: dict[str, str]) -> None:
+    """Switch to ``parts``; then remove versions of this process that neither these nor the ones before use."""
+    _switch(spark, path, Contents(before.number + 1 if before else 1, buckets, schema.jsonValue(), parts))
+    used = {*parts.values(), *(before.parts.values() if before else ())}
+    prefix = f"{path.rstrip('/')}/{VERSION}="
+    for folder in [one for one in _written if one.startswith(prefix) and one[len(prefix) :] not in used]:
+        fs, unused = _fs_path(spark, folder)
+        fs.delete(unused, True)
+        _written.discard(folder)
+
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return _contents(spark, path) is not None
 
-def _mark(spark: SparkSession, path: str, buckets: int, schema: StructType) -> None:
-    """Record the bucket count in the marker's name and the table's columns inside it."""
-    fs, _ = _fs_path(spark, path)
-    marker = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}{buckets}"), True)
-    marker.write(bytearray(schema.json().encode()))
-    marker.close()
+
+def table_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count recorded with the table, None if there is no table."""
+    contents = _contents(spark, path)
+    return contents and contents.buckets
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    """The table with its partition columns; its recorded columns are known even while it has no row."""
-    fs, _ = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}*"))
-    if not found:
-        return spark.read.parquet(path)
-    marker = fs.open(found[0].getPath())
-    schema = jvm.org.apache.commons.io.IOUtils.toString(marker, "UTF-8")
-    marker.close()
-    return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path) if schema else spark.read.parquet(path)
+    """The table with its partition columns."""
+    contents = _contents(spark, path)
+    if contents is None:
+        raise FileNotFoundError(f"no keyed table at {path}")
+    schema, base = StructType.fromJson(contents.columns), path.rstrip("/")
+    if not contents.parts:
+        return spark.createDataFrame([], schema)
+    folders = [f"{base}/{VERSION}={version}/{part}" for part, version in contents.parts.items()]
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(schema.names)
 
 
-def _resolve_buckets(spark: SparkSession, path: str, requested: int | None) -> int:
-    recorded = table_buckets(spark, path) if table_exists(spark, path) else None
-    if recorded is not None:
-        if requested is not None and requested != recorded:
-            raise BucketMismatch(f"{path} has {recorded} buckets, not {requested}")
-        return recorded
-    return requested or default_parallelism(spark)
+def _resolve_buckets(spark: SparkSession, path: str, contents: Contents | None, requested: int | None) -> int:
+    if contents is None:
+        return requested or default_parallelism(spark)
+    if requested is not None and requested != contents.buckets:
+        raise BucketMismatch(f"{path} has {contents.buckets} buckets, not {requested}")
+    return contents.buckets
 
 
 def _newest_per_key(rows: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -119,14 +171,7 @@ def write_keyed_table(df: DataFrame, path: str, key_cols: Sequence[str], buckets
     spark = df.sparkSession
     buckets = buckets or default_parallelism(spark)
     dealt = df.withColumn(BUCKET, bucket_of(key_cols, buckets))
-    (
-        dealt.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    _mark(spark, path, buckets, dealt.schema)
+    _replace(spark, path, _contents(spark, path), buckets, dealt.schema, _write_version(dealt, path, [BUCKET]))
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -153,18 +198,11 @@ def append_batch(
     Writing the same batch again replaces its own partitions, so a replayed
     batch is not logged twice.  Returns the log's bucket count.
     """
-    exists = table_exists(spark, path)
-    buckets = _resolve_buckets(spark, path, buckets)
+    before = _contents(spark, path)
+    buckets = _resolve_buckets(spark, path, before, buckets)
     dealt = _partitioned(rows, bucket_cols, buckets, day_col).withColumn("batch_id", F.lit(batch_id))
-    (
-        dealt.hint("rebalance", BUCKET, DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, DAY, "batch_id")
-        .parquet(path)
-    )
-    if not exists:
-        _mark(spark, path, buckets, dealt.schema)
+    kept = {part: version for part, version in (before.parts if before else {}).items() if not part.endswith(f"/batch_id={batch_id}")}
+    _replace(spark, path, before, buckets, dealt.schema, kept | _write_version(dealt, path, [BUCKET, DAY, "batch_id"]))
     return buckets
 
 
@@ -193,13 +231,13 @@ def upsert(
     """
     bucket_cols = list(bucket_cols or key_cols)
     part_cols = [BUCKET, DAY] if day_col else [BUCKET]
-    exists = table_exists(spark, path)
-    buckets = _resolve_buckets(spark, path, buckets)
+    before = _contents(spark, path)
+    buckets = _resolve_buckets(spark, path, before, buckets)
     columns = [c for c in updates.columns]
     value_cols = [c for c in columns if c not in key_cols]
     fresh = updates.select(*columns, F.lit(1).alias("__src"))
     merge_order = list(order_cols) if order_cols else ["__src"]
-    if exists:
+    if before:
         touched = _partitioned(fresh, bucket_cols, buckets, day_col).select(*part_cols).distinct()
         stored = _read(spark, path).join(touched, part_cols, "left_semi").select(*columns, F.lit(0).alias("__src"))
         candidates = stored.unionByName(fresh)
@@ -207,16 +245,5 @@ def upsert(
         candidates = fresh
     merged = _newest_per_key(candidates, key_cols, merge_order, value_cols + (["__src"] if order_cols else []))
     merged = _partitioned(merged.select(*columns), bucket_cols, buckets, day_col)
-    if exists:
-        # The merge reads the buckets it is about to replace: pin it first.
-        checkpoint_location(spark)
-        merged = merged.checkpoint(eager=True)
-    (
-        merged.hint("rebalance", *part_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*part_cols)
-        .parquet(path)
-    )
-    if not exists:
-        _mark(spark, path, buckets, merged.schema)
+    written = _write_version(merged, path, part_cols)
+    _replace(spark, path, before, buckets, merged.schema, (before.parts if before else {}) | written)

@@ -7,8 +7,9 @@ requests) and ``counter_hits`` (visit-counter increments).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelstat.operators import keyed_state
+from reelstat.operators import keyed_state, recommendations
 from reelstat.plans import kv_state
 from reelstat.session import work_location
 from reelstat.sources.readers import read_table
@@ -63,3 +64,10 @@ def rebuilt_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kv_state.rebuild_state(
         spark, read_table(spark, tables_dir, "kv_writes"), f"{base}/state", f"{base}/rejected"
     )
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies for each client that it hasn't opened yet, best first, learned from all clients' visits."""
+    visits = recommendations.page_visits(read_table(spark, tables_dir, "counter_hits"))
+    found = recommendations.recommend(visits, 10)
+    return found.select(F.col("client").alias("client_addr"), "rank", F.col("item").alias("movie_id"), "score")
