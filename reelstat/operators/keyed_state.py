@@ -14,7 +14,7 @@ row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.operators.ranking import last_value_within_groups, number_within_groups
@@ -144,15 +144,42 @@ def running_count(hits: DataFrame, key: str = "counter", id_col: str = "hit_id")
     return numbered.select(id_col, key, "ts", "visit_number")
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC date of an instant, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_report(logs: dict[str, tuple[DataFrame, str, Column]]) -> DataFrame:
+    """Requests, rejected ones and distinct clients per UTC day and endpoint, and per day over all endpoints ('all').
+
+    ``logs`` has for each endpoint its log, the column that identifies a request
+    and whether the service rejects it.  A request counts once, on the day it
+    was made.  Requests are first counted per client, so that distinct clients
+    are exact sums of rows and no task gathers them.
+    """
+    parts = [
+        log.select(F.lit(endpoint).alias("endpoint"), F.col(id_col).alias("id"), utc_date("ts").alias("day"), "client_addr", rejected.alias("rejected")).dropDuplicates(["id"])
+        for endpoint, (log, id_col, rejected) in logs.items()
+    ]
+    counts = [F.count("*").alias("requests"), F.count_if("rejected").alias("rejected")]
+    by_client = [part.groupBy("day", "endpoint", "client_addr").agg(*counts) for part in parts]
+    every = by_client[0]
+    for part in by_client[1:]:
+        every = every.union(part)
+    # A client of several endpoints is one client of the day.
+    sets = every.groupingSets([["day", "client_addr", "endpoint"], ["day", "client_addr"]], "day", "client_addr", "endpoint")
+    named = sets.agg(F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected")).withColumn("endpoint", F.coalesce("endpoint", F.lit("all")))
+    return named.groupBy("day", "endpoint").agg(F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected"), F.count("client_addr").alias("clients"))
+
+
 def daily_totals(hits: DataFrame, key: str = "counter", id_col: str = "hit_id") -> DataFrame:
     """Hits per counter per UTC day of ``ts``: distinct ``hit_id`` values.
 
     The day is computed from the instant, not from the session time zone.
     """
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
     return (
         hits.select(key, id_col, "ts")
         .dropDuplicates([id_col])
-        .groupBy(key, day.alias("day"))
+        .groupBy(key, utc_date("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("hits"))
     )

@@ -28,6 +28,20 @@ def word_counts(lines: DataFrame, text_col: str = "value", by: Sequence[str] = (
     return words(lines, text_col, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
+def search_index(lines: DataFrame, text_col: str = "value", file_col: str = "file_name", line_col: str = "line_no") -> DataFrame:
+    """Which files hold each word: its occurrences there, its first line, how many files have it and its weight.
+
+    A word weighs its occurrences times the logarithm of all files over those
+    that have it; one that every file has weighs nothing.  Files without words
+    count, too.
+    """
+    held = words(lines, text_col, [file_col, line_col]).groupBy("word", file_col).agg(F.count("*").alias("occurrences"), F.min(line_col).alias("first_line_no"))
+    files = held.groupBy("word").agg(F.count("*").alias("file_count"))
+    every = lines.select(file_col).distinct().count()
+    weight = F.col("occurrences") * F.log(F.lit(float(every)) / F.col("file_count"))
+    return held.join(files, "word").select("word", file_col, "occurrences", "first_line_no", "file_count", weight.alias("weight"))
+
+
 def _frequency_order():
     return [F.col("word_count").desc(), F.col("word").asc()]
 

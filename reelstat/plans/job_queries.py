@@ -7,14 +7,15 @@ Tables are read from ``<tables_dir>/<table>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelstat.operators import reports
+from reelstat.operators import merging, reports, schema
 from reelstat.plans import benchmark
 from reelstat.plans.catalog_job import CLEANED, Q1, outputs_frame, run_catalog_analysis
 from reelstat.plans.catalog_queries import clean_listings, listing_tags
 from reelstat.session import work_location
 from reelstat.sources import sinks
-from reelstat.sources.readers import read_catalog_csv
+from reelstat.sources.readers import read_catalog_csv, read_table
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -54,3 +55,14 @@ def genre_means_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return benchmark.record_frame(spark, record)
 
+
+
+def merged_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge crawled listings and partner feed, save one row per movie and, apart, the listings without an id."""
+    listings, feed = read_table(spark, tables_dir, "movie_listings"), read_table(spark, tables_dir, "movie_feed")
+    crawled = listings.select(*schema.standard_columns(listings), F.col("crawled_at").alias("dated"))
+    partner = feed.select(*schema.standard_columns(feed), F.col("updated_at").alias("dated"))
+    base = work_location(spark, "merged-catalog")
+    sinks.write_parquet(crawled.where(merging.trimmed_id().isNull()), base, "listings_without_id")
+    path = sinks.write_parquet(merging.merge_catalogs({"listings": crawled, "feed": partner}), base, "merged_parquet")
+    return spark.read.parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import keyed_state, recommendations
+from reelstat.operators import keyed_state, recommendations, sessions
 from reelstat.plans import kv_state
 from reelstat.session import work_location
 from reelstat.sources.readers import read_table
@@ -71,3 +71,18 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     visits = recommendations.page_visits(read_table(spark, tables_dir, "counter_hits"))
     found = recommendations.recommend(visits, 10)
     return found.select(F.col("client").alias("client_addr"), "rank", F.col("item").alias("movie_id"), "score")
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client's visits: hits less than half an hour apart, with where it entered and left."""
+    return sessions.client_sessions(read_table(spark, tables_dir, "counter_hits"))
+
+
+def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, rejected requests and distinct clients per day, for each endpoint and for all of them."""
+    logs = {
+        "POST /api/kv": (read_table(spark, tables_dir, "kv_writes"), "write_id", F.col("kv_value").isNull()),
+        "GET /api/kv": (read_table(spark, tables_dir, "kv_reads"), "read_id", F.lit(False)),
+        "GET /api/count": (read_table(spark, tables_dir, "counter_hits"), "hit_id", F.lit(False)),
+    }
+    return keyed_state.daily_report(logs)
