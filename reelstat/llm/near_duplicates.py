@@ -29,7 +29,7 @@ from reelstat.llm.batches import add_columns
 from reelstat.llm.links import connected
 from reelstat.llm.text_bytes import text_bytes
 from reelstat.llm.words import mixed, window_hashes, word_hashes
-from reelstat.session import checkpoint_location
+from reelstat.session import WorkTables
 
 WORDS = 5
 PERCENT = 80
@@ -39,6 +39,8 @@ FREQUENT = 500_000
 LEAST_MET = 3
 #: Ids of candidates sent to every task, at most; beyond it they are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+#: Leading bits of shingles that every task knows to stand in several documents or not: 16 MB.
+SHARED_BITS = 27
 #: Sets compared in one group.
 SETS_AT_ONCE = 1000
 
@@ -110,6 +112,54 @@ def first_shingles(documents: DataFrame, percent: int) -> DataFrame:
     return add_columns(documents, "text", {"n": LongType(), "content": BinaryType(), "first": ArrayType(LongType())}, make).drop("text")
 
 
+def shared_shingles(first: DataFrame) -> np.ndarray:
+    """A bit for each beginning of a shingle: whether several of the lists ``first`` may have one like it.
+
+    Only four bytes of each shingle are shuffled.  With very many documents
+    most bits are set, which spares less work but changes no result.
+    """
+    total = first.agg(F.sum(F.size("first"))).first()[0] or 0
+    split = min(16, max(4, (total >> 20).bit_length()))
+
+    def pack(batches):
+        for batch in batches:
+            values = np.sort((batch.column(0).flatten().to_numpy().view(np.uint64) >> np.uint64(32)).astype(np.uint32))
+            parts, starts = np.unique(values >> (32 - split), return_index=True)
+            pieces = [piece.tobytes() for piece in np.split(values, starts[1:])][: len(parts)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(pieces, pa.binary())], names=["part", "found"])
+
+    def mark(found: pa.Table) -> pa.Table:
+        values = np.sort(np.frombuffer(b"".join(found["found"].to_pylist()), np.uint32))
+        several = values[1:][values[1:] == values[:-1]] >> (32 - SHARED_BITS)
+        bits = np.zeros(1 << (SHARED_BITS - split), bool)
+        bits[several & (len(bits) - 1)] = True
+        return pa.table({"part": found["part"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    marked = first.select("first").mapInArrow(pack, "part int, found binary").groupBy("part").applyInArrow(mark, "part int, bits binary")
+    shared = np.zeros((1 << split, 1 << (SHARED_BITS - split - 3)), np.uint8)
+    for part, bits in marked.collect():
+        shared[part] = np.frombuffer(bits, np.uint8)
+    return shared.ravel()
+
+
+def inverted(first: DataFrame) -> DataFrame:
+    """``shingle``, ``id``, ``n`` and ``room`` (see :func:`possible`) of the first shingles that several documents may have."""
+    shared = first.sparkSession.sparkContext.broadcast(shared_shingles(first))
+
+    def post(batches):
+        for batch in batches:
+            shingles, many = batch.column("first").flatten().to_numpy(), batch.column("first").value_lengths().to_numpy()
+            owner = np.repeat(np.arange(batch.num_rows), many)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
+            slot = shingles.view(np.uint64) >> np.uint64(64 - SHARED_BITS)
+            kept = (shared.value[slot >> np.uint64(3)] << (slot & np.uint64(7)).astype(np.uint8)) & 128 > 0
+            owner, n = owner[kept], batch.column("n").to_numpy()
+            columns = [shingles[kept], batch.column("id").to_numpy()[owner], n[owner], n[owner] - place[kept]]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["shingle", "id", "n", "room"])
+
+    return first.select("id", "n", "first").mapInArrow(post, "shingle long, id long, n long, room long")
+
+
 def possible(percent: int, room: str, size: str, other_room: str, other_size: str) -> Column:
     """Whether two documents can be similar if they share no shingle before the one at hand.
 
@@ -191,19 +241,24 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
     ``key`` must be a whole number, unique and not null.  A null text counts as
     empty; documents without words are similar to none.
     """
-    spark = documents.sparkSession
-    checkpoint_location(spark)
-    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    first = first_shingles(texts, percent).checkpoint()
+    with WorkTables(documents.sparkSession, "near-duplicates") as tables:
+        return _components(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), percent, tables).withColumnRenamed("id", key)
+
+
+def _components(texts: DataFrame, percent: int, tables: WorkTables) -> DataFrame:
+    first = tables.write(first_shingles(texts, percent))
     # Texts with the same shingles are linked right away, and only the first of them goes on.
     firsts = first.where("n > 0").groupBy("content").agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
-    copies = first.select("id", "content").join(firsts, "content").where("id != root").select("root", "id").checkpoint()
-    posted = first.join(copies, "id", "left_anti").select("id", "n", F.posexplode("first").alias("place", "shingle"))
-    posted = posted.select("shingle", "id", "n", (F.col("n") - F.col("place")).alias("room"))
+    copies = tables.write(first.select("id", "content").join(firsts, "content").where("id != root").select("root", "id"))
+    repeated = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
+    posted = tables.write(inverted(first.join(repeated, "id", "left_anti")))
+    sizes = tables.write(first.select("id", "n"))
+    tables.drop(first)
     ends = posted.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    lists = posted.join(ends.select("shingle"), "shingle").checkpoint()
+    lists = tables.write(posted.join(ends.select("shingle"), "shingle"))
+    tables.drop(posted)
 
-    links = spark.createDataFrame([], "query long, other long")
+    links = None
     grouped = lists.withColumn("root", F.col("id"))
     # The leader of a list is its least id, then, for documents that are far from that one, one picked by hash.
     for order in (F.col("id"), F.xxhash64("id")):
@@ -211,13 +266,14 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
         led = grouped.join(leaders, "shingle").where((F.col("root") != F.col("leader.root")) & possible(percent, "room", "n", "leader.room", "leader.n"))
         counted = led.groupBy(F.col("id").alias("other"), F.col("leader.id").alias("query")).agg(F.count("*").alias("times"))
         best = counted.groupBy("other").agg(F.max_by("query", F.struct("times", -F.col("query"))).alias("query"))
-        links = links.union(similar(best.select("query", "other").checkpoint(), texts, percent)).checkpoint()
-        roots = connected(links).withColumnRenamed("node", "id")
+        found = tables.write(similar(tables.write(best.select("query", "other")), texts, percent))
+        links = found if links is None else links.union(found)
+        roots = connected(links, tables).withColumnRenamed("node", "id")
         grouped = lists.join(roots, "id", "left").select("shingle", "id", "n", "room", F.coalesce("root", "id").alias("root"))
 
     # In a list, all members outside its largest group so far are compared with every member of another group.
     main = grouped.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("groups"))
-    apart = grouped.join(main.where("groups > 1"), "shingle").checkpoint()
+    apart = tables.write(grouped.join(main.where("groups > 1"), "shingle"))
     one = apart.where("root != main").select("shingle", *(F.col(name).alias(f"query_{name}") for name in ("id", "n", "room", "root")))
     other = apart.withColumn("in_main", F.col("root") == F.col("main"))
     pairs = one.join(
@@ -228,9 +284,8 @@ def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id"
         & possible(percent, "room", "n", "query_room", "query_n"),
     )
     # A pair may come from lists of different main groups, so in either order.
-    found = pairs.select(F.least("query_id", "id").alias("query"), F.greatest("query_id", "id").alias("other")).distinct()
-    more = similar(found.checkpoint(), texts, percent)
-    roots = connected(links.union(more).union(copies)).withColumnRenamed("node", "id")
-
-    joined = first.select("id", "n").join(roots, "id", "left")
-    return joined.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
+    found = tables.write(pairs.select(F.least("query_id", "id").alias("query"), F.greatest("query_id", "id").alias("other")).distinct())
+    more = tables.write(similar(found, texts, percent))
+    roots = connected(links.union(more).union(copies.select("root", "id")), tables).withColumnRenamed("node", "id")
+    joined = sizes.join(roots, "id", "left")
+    return tables.write(joined.select("id", F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")), kept=True)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reelstat.llm import links, near_duplicates
+from reelstat.session import WorkTables
 
 
 def shingles(text: str | None) -> frozenset:
@@ -77,5 +78,6 @@ def test_search_over_lists():
 def test_components_of_links(spark):
     """A long chain, a ring and a star."""
     pairs = [(n, n + 1) for n in range(50)] + [(100, 103), (103, 101), (101, 100)] + [(200, n) for n in range(150, 170)]
-    result = {row.node: row.root for row in links.connected(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    with WorkTables(spark, "links") as tables:
+        result = {row.node: row.root for row in links.connected(spark.createDataFrame(pairs, "a long, b long"), tables).collect()}
     assert result == {n: 0 for n in range(1, 51)} | {101: 100, 103: 100} | {n: 150 for n in [*range(151, 170), 200]}
