@@ -31,6 +31,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.session import default_parallelism
+
 #: Payloads from this size on are kept once; a page with the same payload refers to it.
 LEAST_SHARED_BYTES = 1000
 #: A package takes no further record beyond this size.
@@ -257,5 +259,5 @@ def read_archive(packages: DataFrame, with_payload: bool = True) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=[part.split()[0] for part in READ_BACK.split(", ")])
 
     stretches = packages.select("package").mapInArrow(locate, "package string, first long, lengths array<long>")
-    # Large packages are read by many tasks.
-    return stretches.repartition("package", "first").mapInArrow(read, READ_BACK)
+    # Large packages are read by many tasks; without a number Spark would join these few short rows in one.
+    return stretches.repartition(default_parallelism(packages.sparkSession), "package", "first").mapInArrow(read, READ_BACK)
