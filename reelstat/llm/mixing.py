@@ -3,7 +3,9 @@
 A source's target repetition rate is its target share of the text over its
 actual share.  Each document is repeated a Poisson number of times with that
 mean: a hash of its key gives a uniform number, and the inverse of the Poisson
-distribution turns it into a count.  So the copies of a document depend on
+distribution turns it into a count.  A high rate is cut into equal parts, each
+with a hash of its own, and their counts are added: a sum of Poisson numbers is
+one again, and the chance of no copy stays a number above 0.  So the copies of a document depend on
 nothing but its key, its source's rate and the seed.
 """
 
@@ -11,12 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Sources up to which the table of rates is sent to every task; beyond it is joined by shuffle.
 BROADCAST_SOURCES = 10_000
 
+#: The highest mean that is drawn at once.
+GREATEST_MEAN = 500.0
+
+
+def uniform(seed: int, key: str, part: Column) -> Column:
+    """A number between 0 and 1 that depends on the key, the seed and the part of the rate alone."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), part), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+
 
 def repetition_rates(documents: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, source: str, text: str) -> DataFrame:
     """Per source: its characters and the mean number of copies that brings it to its weight.
@@ -59,7 +69,8 @@ def mix_sources(
     if len(known) <= BROADCAST_SOURCES:
         rates = F.broadcast(documents.sparkSession.createDataFrame(known, rates.schema))
     # P(count <= k) for k = 0, 1, ... as far as double precision can tell from 1.
-    rate = F.col("rate")
+    parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / GREATEST_MEAN)).cast("int")
+    rate = F.col("rate") / parts
     terms = F.sequence(F.lit(1), F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int"))
     chances = F.aggregate(
         terms,
@@ -70,13 +81,12 @@ def mix_sources(
         ),
         lambda done: done["sums"],
     )
-    table = rates.select(F.col("source").alias("__source"), chances.alias("__chances"))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("__chances", lambda sum_: sum_ < F.col("__uniform")))
+    table = rates.select(F.col("source").alias("__source"), chances.alias("__chances"), parts.alias("__parts"))
+    drawn = F.transform(F.sequence(F.lit(0), F.col("__parts") - 1), lambda part: uniform(seed, key, part))
+    copies = F.aggregate(drawn, F.lit(0), lambda done, number: done + F.size(F.filter("__chances", lambda sum_: sum_ < number)))
     kept = [F.col(c) for c in documents.columns if c != "copy"]
     return (
-        documents.withColumn("__uniform", uniform)
-        .join(table, F.col(source).eqNullSafe(F.col("__source")))
+        documents.join(table, F.col(source).eqNullSafe(F.col("__source")))
         .withColumn("__copies", copies)
         .where("__copies > 0")
         .select(*kept, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("copy"))
