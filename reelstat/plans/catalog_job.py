@@ -9,9 +9,9 @@ Outputs under the output location (each replaced on rerun):
 * ``q4_genre_top3_with_stats`` - each genre's top three with genre statistics;
 
 the four reports each as one headed CSV file.  The raw and standardized
-missing-value profiles and the cleaning audit come from one aggregate over
-the input; the reports read the saved clean catalog back, so the input is
-parsed once and the report stage restarts from Parquet after a failure.
+missing-value profiles and the cleaning audit are observed while the clean
+catalog is written, and the reports read that catalog back: so the input is
+parsed once, and the report stage restarts from Parquet after a failure.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,37 +48,35 @@ class CatalogAnalysis:
     outputs: dict[str, int] = field(default_factory=dict)
 
 
-def _profile(raw: DataFrame, header_overrides=None) -> tuple[dict, dict, dict]:
-    """Raw and standardized missing ratios plus the cleaning audit, in one pass."""
-    types = {f.name: f.dataType for f in raw.schema.fields}
-    std_cols = schema.standard_columns(raw, header_overrides)
-    std_types = {f.name: f.dataType for f in schema.STANDARD_SCHEMA.fields}
-    raw_names = [f"r{i}" for i in range(len(raw.columns))]
-    flat = raw.select(
-        *[schema.quoted(c).alias(a) for c, a in zip(raw.columns, raw_names)],
-        *[c.alias(f"s_{n}") for c, n in zip(std_cols, schema.STANDARD_SCHEMA.names)],
-    )
-    usable = cleaning.is_usable("s_title", "s_rating")
-    row = flat.agg(
-        F.count(F.lit(1)).alias("raw_count"),
-        F.count_if(usable).alias("cleaned_count"),
-        *[
-            F.round(F.avg(is_blank(F.col(a), types[c]).cast("int")), 4).alias(a)
-            for c, a in zip(raw.columns, raw_names)
-        ],
-        *[
-            F.round(F.avg(is_blank(F.col(f"s_{n}"), std_types[n]).cast("int")), 4).alias(f"s_{n}")
-            for n in schema.STANDARD_SCHEMA.names
-        ],
-    ).first()
-    raw_missing = {c: row[a] for c, a in zip(raw.columns, raw_names)}
-    std_missing = {n: row[f"s_{n}"] for n in schema.STANDARD_SCHEMA.names}
-    audit = {
-        "raw_count": row["raw_count"],
-        "cleaned_count": row["cleaned_count"],
-        "removed": row["raw_count"] - row["cleaned_count"],
-    }
-    return raw_missing, std_missing, audit
+class _Profile:
+    """Raw and standardized missing ratios plus the cleaning audit, as aggregates over one reading of ``raw``."""
+
+    def __init__(self, raw: DataFrame, header_overrides=None) -> None:
+        types = {f.name: f.dataType for f in raw.schema.fields}
+        std_types = {f.name: f.dataType for f in schema.STANDARD_SCHEMA.fields}
+        self.raw_columns = {c: f"r{i}" for i, c in enumerate(raw.columns)}
+        self.rows = raw.select(
+            *[schema.quoted(c).alias(a) for c, a in self.raw_columns.items()],
+            *[c.alias(f"s_{n}") for c, n in zip(schema.standard_columns(raw, header_overrides), schema.STANDARD_SCHEMA.names)],
+        )
+        missing = {a: types[c] for c, a in self.raw_columns.items()} | {f"s_{n}": kind for n, kind in std_types.items()}
+        self.metrics = [
+            F.count(F.lit(1)).alias("raw_count"),
+            F.count_if(cleaning.is_usable("s_title", "s_rating")).alias("cleaned_count"),
+            *[F.round(F.avg(is_blank(F.col(a), kind).cast("int")), 4).alias(a) for a, kind in missing.items()],
+        ]
+
+    def standard(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(f"s_{n}").alias(n) for n in schema.STANDARD_SCHEMA.names])
+
+    def read(self, found: dict) -> tuple[dict, dict, dict]:
+        audit = {
+            "raw_count": found["raw_count"],
+            "cleaned_count": found["cleaned_count"],
+            "removed": found["raw_count"] - found["cleaned_count"],
+        }
+        raw_missing = {c: found[a] for c, a in self.raw_columns.items()}
+        return raw_missing, {n: found[f"s_{n}"] for n in schema.STANDARD_SCHEMA.names}, audit
 
 
 def _write_reports(spark: SparkSession, clean_catalog: DataFrame, output_path: str | None) -> dict[str, int]:
@@ -130,19 +128,20 @@ def run_catalog_analysis(
     if (dataset_type or "").lower() != DATASET_TYPE:
         raise ValueError(f"unsupported dataset type {dataset_type!r}; this job analyses {DATASET_TYPE!r}")
     raw = read_dataset(spark, input_path, schema_hint)
-    raw_missing, std_missing, audit = _profile(raw, header_overrides)
-    if audit["raw_count"] == 0:
+    profile = _Profile(raw, header_overrides)
+    if raw.isEmpty():
         raise profiling.EmptyInputError(f"{input_path} has no rows")
-    log.info("cleaning audit %s", audit)
-
-    clean = cleaning.clean(schema.standardize(raw, header_overrides))
     cached = None
-    cleaned_path = sinks.write_parquet(clean, output_path, CLEANED)
-    if cleaned_path is not None:
-        clean = spark.read.parquet(cleaned_path)
+    if output_path:
+        observed = Observation()
+        clean = cleaning.clean(profile.standard(profile.rows.observe(observed, *profile.metrics)))
+        cleaned_path = sinks.write_parquet(clean, output_path, CLEANED)
+        clean, found = spark.read.parquet(cleaned_path), observed.get
     else:
-        cached = clean.persist(StorageLevel.MEMORY_AND_DISK)
-        clean = cached
+        cleaned_path, found = None, profile.rows.agg(*profile.metrics).first().asDict()
+        clean = cached = cleaning.clean(profile.standard(profile.rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    raw_missing, std_missing, audit = profile.read(found)
+    log.info("cleaning audit %s", audit)
 
     summary = [r.asDict() for r in profiling.numeric_summary(clean).collect()]
     result = CatalogAnalysis(raw_missing, std_missing, audit, summary)

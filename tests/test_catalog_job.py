@@ -8,6 +8,7 @@ import pytest
 
 from reelstat.operators.profiling import EmptyInputError
 from reelstat.operators.schema import MissingColumnError
+from reelstat.plans import catalog_job
 from reelstat.plans import catalog_queries as cq
 from reelstat.plans.catalog_job import run_catalog_analysis
 from reelstat.sources.readers import read_catalog_csv
@@ -69,3 +70,19 @@ def test_fails_on_empty_input(spark, scratch):
     spark.createDataFrame([], "title string, rating string").write.parquet(f"{scratch}/e.parquet")
     with pytest.raises(EmptyInputError):
         run_catalog_analysis(spark, f"{scratch}/e.parquet", f"{scratch}/out")
+
+
+def test_input_is_parsed_once(spark, scratch, monkeypatch):
+    """Rows of text read while the clean catalog and its profiles are made: each one once, and one to see that there are any."""
+    rows = spark.createDataFrame([(str(n), f"t{n}", "7.5" if n % 4 else "none") for n in range(400)], "movie_id string, title string, rating string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(catalog_job, "read_dataset", lambda *_: rows.mapInArrow(counted, rows.schema))
+    result = catalog_job.run_catalog_analysis(spark, "input", scratch)
+    assert result.audit == {"raw_count": 400, "cleaned_count": 300, "removed": 100}
+    assert read.value <= 400 + 400 // rows.rdd.getNumPartitions()
