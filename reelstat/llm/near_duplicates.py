@@ -238,11 +238,13 @@ def similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def components(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key``, ``n_shingles`` and ``component_id``, the least key reachable over similar documents.
 
-    ``key`` must be a whole number, unique and not null.  A null text counts as
+    ``key`` must be a whole number; rows that repeat one are one document of
+    several texts, and rows without one are left out.  A null text counts as
     empty; documents without words are similar to none.
     """
     with WorkTables(documents.sparkSession, "near-duplicates") as tables:
-        return _components(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), percent, tables).withColumnRenamed("id", key)
+        texts = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+        return _components(texts, percent, tables).withColumnRenamed("id", key)
 
 
 def _components(texts: DataFrame, percent: int, tables: WorkTables) -> DataFrame:
