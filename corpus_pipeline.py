@@ -1,7 +1,10 @@
 """From crawled documents to token ids: reject, deduplicate, mask, mix, encode.
 
 Each stage takes the documents that its predecessor kept, from Parquet, and
-returns documents with the same columns; the last returns token ids.
+returns documents with the same columns; the last returns token ids.  A null
+text counts as empty and stays null.  Rows without an id are never taken for
+copies, rows that repeat an id stay or go together, and other columns, whatever
+their names, are handed on.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies."""
     first = near_duplicates.components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated towards flatter source weights, in random order."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    mixed = mixing.mix_sources(docs.withColumnRenamed("copy", "__copy"))
+    return mixed.drop("copy").withColumnRenamed("__copy", "copy").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
