@@ -41,6 +41,8 @@ LEAST_MET = 3
 BROADCAST_IDS = 1_000_000
 #: Leading bits of shingles that every task knows to stand in several documents or not: 16 MB.
 SHARED_BITS = 27
+#: Candidates of unlike documents are first compared by one in so many shingles.
+FIRST_LOOK = 4
 #: Sets compared in one group.
 SETS_AT_ONCE = 1000
 
@@ -204,31 +206,42 @@ def occurring(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) ->
     return np.array(found, np.int64)
 
 
-def similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (query, other) whose texts are similar enough."""
+def similar(pairs: DataFrame, texts: DataFrame, percent: int, share: int = 1) -> DataFrame:
+    """The rows of ``pairs`` (query, other) whose texts are similar enough.
+
+    With ``share`` only one in so many shingles is sent and compared, and pairs
+    stay that would be similar enough if all the others agreed.
+    """
+
+    def sample(batch: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(batch)
+        return [_lists([one[one.view(np.uint64) % np.uint64(share) == 0] for one in sets]), pa.array([len(one) for one in sets], pa.int64())]
+
     total = pairs.count()
     ids = pairs.select(F.explode(F.array("query", "other")).alias("id")).distinct()
     if 2 * total <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    sets = add_columns(
-        texts.join(ids, "id", "left_semi"), "text", {"shingles": ArrayType(LongType())}, lambda: lambda t: [_lists(shingle_sets(t))]
-    ).select("id", "shingles")
+    sets = add_columns(texts.join(ids, "id", "left_semi"), "text", {"shingles": ArrayType(LongType()), "n": LongType()}, lambda: sample).drop("text")
     groups = max(1, -(-total // SETS_AT_ONCE))
     # A query with many partners meets them in several groups.
     many = pairs.groupBy("query").agg(F.ceil(F.count("*") / SETS_AT_ONCE).alias("parts"))
     dealt = pairs.join(many, "query").withColumn("part", F.pmod(F.xxhash64("other"), F.col("parts")))
     dealt = dealt.withColumn("slot", F.pmod(F.xxhash64("query", "part"), F.lit(groups)))
-    offered = dealt.join(sets.select(F.col("id").alias("other"), "shingles"), "other").select("slot", "query", "other", "shingles")
-    own = dealt.select("slot", "query").distinct().join(sets.select(F.col("id").alias("query"), "shingles"), "query")
-    both = offered.union(own.select("slot", "query", F.lit(None).cast("long"), "shingles"))
+    offered = dealt.join(sets.select(F.col("id").alias("other"), "shingles", "n"), "other").select("slot", "query", "other", "shingles", "n")
+    own = dealt.select("slot", "query").distinct().join(sets.select(F.col("id").alias("query"), "shingles", "n"), "query")
+    both = offered.union(own.select("slot", "query", F.lit(None).cast("long"), "shingles", "n"))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
         for query, group in rows.groupby("query"):
             asks = group["other"].isna()
             wanted, members = group["shingles"][asks].iloc[0], group["shingles"][~asks].tolist()
-            sizes = np.array([len(one) for one in members]) + len(wanted)
-            hits = occurring(wanted, members, -(-sizes * percent // (100 + percent)))
+            size, sizes = group["n"][asks].iloc[0], group["n"][~asks].to_numpy()
+            unseen = np.minimum(size - len(wanted), sizes - [len(one) for one in members])
+            needed = -(-(size + sizes) * percent // (100 + percent)) - unseen
+            hits, doubtful = needed <= 0, np.flatnonzero(needed > 0)
+            if len(doubtful) and len(wanted):
+                hits[doubtful[occurring(wanted, [members[at] for at in doubtful], needed[doubtful])]] = True
             links.append(pd.DataFrame({"query": query, "other": group["other"][~asks].to_numpy(np.int64)[hits]}))
         return pd.concat(links)
 
@@ -287,7 +300,8 @@ def _components(texts: DataFrame, percent: int, tables: WorkTables) -> DataFrame
     )
     # A pair may come from lists of different main groups, so in either order.
     found = tables.write(pairs.select(F.least("query_id", "id").alias("query"), F.greatest("query_id", "id").alias("other")).distinct())
-    more = tables.write(similar(found, texts, percent))
+    likely = tables.write(similar(found, texts, percent, FIRST_LOOK))
+    more = tables.write(similar(likely, texts, percent))
     roots = connected(links.union(more).union(copies.select("root", "id")), tables).withColumnRenamed("node", "id")
     joined = sizes.join(roots, "id", "left")
     return tables.write(joined.select("id", F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")), kept=True)
