@@ -33,14 +33,10 @@ from reelstat.session import WorkTables
 
 WORDS = 5
 PERCENT = 80
-#: Frequent shingles that every task knows, at most; which ones are known changes the work, not the result.
-FREQUENT = 500_000
-#: Times that a task must meet a shingle to report it.
-LEAST_MET = 3
 #: Ids of candidates sent to every task, at most; beyond it they are joined by shuffle.
 BROADCAST_IDS = 1_000_000
-#: Leading bits of shingles that every task knows to stand in several documents or not: 16 MB.
-SHARED_BITS = 27
+#: Leading bits of shingles by which every task knows how common they are: 32 MB.
+LEVEL_BITS = 26
 #: Candidates of unlike documents are first compared by one in so many shingles.
 FIRST_LOOK = 4
 #: Sets compared in one group.
@@ -71,95 +67,76 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(arrays) if arrays else np.zeros(0, np.int64)))
 
 
-def frequent_shingles(documents: DataFrame) -> np.ndarray:
-    """The shingles that tasks met most often, sorted; all documents are counted."""
+def shingle_levels(documents: DataFrame, words: int = WORDS) -> np.ndarray:
+    """How common shingles are, counted over all documents: four bits for each beginning of a shingle.
 
-    def count(batches):
+    Level 0 means that no two documents share a shingle with that beginning;
+    each further level stands for twice as many documents.  Tasks send four
+    bytes for each shingle, and of one that they meet n times log2(n) more, so
+    that very common ones gather nowhere.  With very many documents no
+    beginning is left at level 0, which spares less work but changes no result.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    split = min(20, max(4, (size >> 22).bit_length()))
+
+    def pack(batches):
         for texts in (batch.column(0).slice(start, 5000) for batch in batches for start in range(0, batch.num_rows, 5000)):
-            sets = shingle_sets(texts)
-            found, times = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
-            often = times >= LEAST_MET
-            yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], names=["shingle", "times"])
+            met = np.concatenate([*shingle_sets(texts, words), np.zeros(0, np.int64)]).view(np.uint64) >> np.uint64(32 - split)
+            values, times = np.unique(met, return_counts=True)
+            values = np.repeat(values, np.frexp(times)[1])
+            parts, starts = np.unique(values >> np.uint64(32), return_index=True)
+            pieces = [piece.tobytes() for piece in np.split(values.astype(np.uint32), starts[1:])][: len(parts)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(pieces, pa.binary())], names=["part", "found"])
 
-    met = documents.select("text").mapInArrow(count, "shingle long, times long")
-    totals = met.groupBy("shingle").agg(F.sum("times").alias("times"))
-    top = totals.orderBy(F.desc("times"), "shingle").limit(FREQUENT).select("shingle").toArrow()
-    return np.sort(top["shingle"].to_numpy())
+    def rate(found: pa.Table) -> pa.Table:
+        values, times = np.unique(np.frombuffer(b"".join(found["found"].to_pylist()), np.uint32), return_counts=True)
+        slots, starts = np.unique(values >> (32 - LEVEL_BITS + split), return_index=True)
+        levels = np.zeros(1 << (LEVEL_BITS - split), np.uint8)
+        levels[slots] = np.minimum(np.frexp(np.maximum.reduceat(times, starts))[1] - 1, 15)
+        return pa.table({"part": found["part"][:1], "levels": pa.array([(levels[::2] | levels[1::2] << 4).tobytes()], pa.binary())})
+
+    rated = documents.select("text").mapInArrow(pack, "part int, found binary").groupBy("part").applyInArrow(rate, "part int, levels binary").toArrow()
+    table = np.zeros((1 << split, 1 << (LEVEL_BITS - split - 1)), np.uint8)
+    for part, levels in zip(rated["part"].to_pylist(), rated["levels"].to_pylist()):
+        table[part] = np.frombuffer(levels, np.uint8)
+    return table.ravel()
 
 
 def first_shingles(documents: DataFrame, percent: int) -> DataFrame:
     """``id``, the size ``n`` of its set, its ``content``, equal for equal sets, and its ``first`` shingles.
 
-    These are enough to share one with any similar document.
+    These are enough to share one with any similar document.  Those that no
+    other document has come before all others; they are left out and only
+    counted, in ``alone``.
     """
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
+    table = documents.sparkSession.sparkContext.broadcast(shingle_levels(documents))
 
     def make():
-        known = frequent.value
+        levels = table.value
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            sizes, contents, chosen = [], [], []
+            sizes, contents, alone, chosen = [], [], [], []
             for own in shingle_sets(texts):
                 count = len(own) + (-len(own) * percent // 100) + 1 if len(own) else 0
-                common = np.zeros(len(own), bool)
-                if len(known):
-                    common = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
+                slots = own.view(np.uint64) >> np.uint64(64 - LEVEL_BITS)
+                level = levels[slots >> np.uint64(1)] >> ((slots & np.uint64(1)) << np.uint64(2)).astype(np.uint8) & 15
+                single = min(count, int(np.count_nonzero(level == 0)))
                 sizes.append(len(own))
                 contents.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                chosen.append(np.concatenate([own[~common], own[common]])[:count])
-            return [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), _lists(chosen)]
+                alone.append(single)
+                chosen.append(own[np.argsort(level, kind="stable")[single:count]])
+            return [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(alone, pa.int64()), _lists(chosen)]
 
         return compute
 
-    return add_columns(documents, "text", {"n": LongType(), "content": BinaryType(), "first": ArrayType(LongType())}, make).drop("text")
-
-
-def shared_shingles(first: DataFrame) -> np.ndarray:
-    """A bit for each beginning of a shingle: whether several of the lists ``first`` may have one like it.
-
-    Only four bytes of each shingle are shuffled.  With very many documents
-    most bits are set, which spares less work but changes no result.
-    """
-    total = first.agg(F.sum(F.size("first"))).first()[0] or 0
-    split = min(16, max(4, (total >> 20).bit_length()))
-
-    def pack(batches):
-        for batch in batches:
-            values = np.sort((batch.column(0).flatten().to_numpy().view(np.uint64) >> np.uint64(32)).astype(np.uint32))
-            parts, starts = np.unique(values >> (32 - split), return_index=True)
-            pieces = [piece.tobytes() for piece in np.split(values, starts[1:])][: len(parts)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(pieces, pa.binary())], names=["part", "found"])
-
-    def mark(found: pa.Table) -> pa.Table:
-        values = np.sort(np.frombuffer(b"".join(found["found"].to_pylist()), np.uint32))
-        several = values[1:][values[1:] == values[:-1]] >> (32 - SHARED_BITS)
-        bits = np.zeros(1 << (SHARED_BITS - split), bool)
-        bits[several & (len(bits) - 1)] = True
-        return pa.table({"part": found["part"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    marked = first.select("first").mapInArrow(pack, "part int, found binary").groupBy("part").applyInArrow(mark, "part int, bits binary")
-    shared = np.zeros((1 << split, 1 << (SHARED_BITS - split - 3)), np.uint8)
-    for part, bits in marked.collect():
-        shared[part] = np.frombuffer(bits, np.uint8)
-    return shared.ravel()
+    columns = {"n": LongType(), "content": BinaryType(), "alone": LongType(), "first": ArrayType(LongType())}
+    return add_columns(documents, "text", columns, make).drop("text")
 
 
 def inverted(first: DataFrame) -> DataFrame:
     """``shingle``, ``id``, ``n`` and ``room`` (see :func:`possible`) of the first shingles that several documents may have."""
-    shared = first.sparkSession.sparkContext.broadcast(shared_shingles(first))
-
-    def post(batches):
-        for batch in batches:
-            shingles, many = batch.column("first").flatten().to_numpy(), batch.column("first").value_lengths().to_numpy()
-            owner = np.repeat(np.arange(batch.num_rows), many)
-            place = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
-            slot = shingles.view(np.uint64) >> np.uint64(64 - SHARED_BITS)
-            kept = (shared.value[slot >> np.uint64(3)] << (slot & np.uint64(7)).astype(np.uint8)) & 128 > 0
-            owner, n = owner[kept], batch.column("n").to_numpy()
-            columns = [shingles[kept], batch.column("id").to_numpy()[owner], n[owner], n[owner] - place[kept]]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["shingle", "id", "n", "room"])
-
-    return first.select("id", "n", "first").mapInArrow(post, "shingle long, id long, n long, room long")
+    listed = first.select("id", "n", "alone", F.posexplode("first").alias("place", "shingle"))
+    return listed.select("shingle", "id", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("room"))
 
 
 def possible(percent: int, room: str, size: str, other_room: str, other_size: str) -> Column:
