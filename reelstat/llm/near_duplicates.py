@@ -67,7 +67,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(arrays) if arrays else np.zeros(0, np.int64)))
 
 
-def shingle_levels(documents: DataFrame, words: int = WORDS) -> np.ndarray:
+def shingle_levels(documents: DataFrame) -> np.ndarray:
     """How common shingles are, counted over all documents: four bits for each beginning of a shingle.
 
     Level 0 means that no two documents share a shingle with that beginning;
@@ -81,7 +81,7 @@ def shingle_levels(documents: DataFrame, words: int = WORDS) -> np.ndarray:
 
     def pack(batches):
         for texts in (batch.column(0).slice(start, 5000) for batch in batches for start in range(0, batch.num_rows, 5000)):
-            met = np.concatenate([*shingle_sets(texts, words), np.zeros(0, np.int64)]).view(np.uint64) >> np.uint64(32 - split)
+            met = np.concatenate([*shingle_sets(texts), np.zeros(0, np.int64)]).view(np.uint64) >> np.uint64(32 - split)
             values, times = np.unique(met, return_counts=True)
             values = np.repeat(values, np.frexp(times)[1])
             parts, starts = np.unique(values >> np.uint64(32), return_index=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstat.llm import links, near_duplicates
@@ -66,6 +67,19 @@ def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == {}
 
 
+def test_levels_tell_how_common_shingles_are(spark):
+    """One text stands alone, one is in two documents and one in sixty-four, over several tasks."""
+    texts = ["a text that stands alone", "this one stands here twice", "and this one stands everywhere", None, ""]
+    rows = [(texts[0],), *[(texts[1],)] * 2, *[(texts[2],)] * 64, (None,), ("",)]
+    table = near_duplicates.shingle_levels(spark.createDataFrame(rows, "text string").repartition(4))
+    levels = []
+    for shingles in near_duplicates.shingle_sets(pa.array(texts)):
+        slots = shingles.view(np.uint64) >> np.uint64(64 - near_duplicates.LEVEL_BITS)
+        levels.append([int(table[int(slot) >> 1]) >> 4 * (int(slot) & 1) & 15 for slot in slots])
+    alone, twice, often, *without = levels
+    assert alone == [0] and twice == [1] and often[0] > 1 and without == [[], []]
+
+
 def test_search_over_lists():
     random = np.random.default_rng(1)
     sets = [np.unique(random.integers(0, 60, size)) for size in random.integers(1, 60, 200)]
