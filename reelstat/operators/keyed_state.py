@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.operators.ranking import last_value_within_groups, number_within_groups
+from reelstat.operators.ranking import falling, last_value_within_groups, number_within_groups
 
 STATE_COLUMNS = ("kv_key", "kv_value", "write_id", "ts")
 
@@ -115,6 +115,7 @@ def value_history(writes: DataFrame) -> DataFrame:
         "valid_to",
         distinct=True,
         inclusive=False,
+        cut_by=[falling(F.unix_micros("ts")), falling("write_id")],
     )
     return scanned.select("kv_key", "write_id", "kv_value", F.col("ts").alias("valid_from"), "valid_to")
 
@@ -135,8 +136,8 @@ def count_by_key(hits: DataFrame, key: str = "counter", id_col: str = "hit_id")
 def running_count(hits: DataFrame, key: str = "counter", id_col: str = "hit_id") -> DataFrame:
     """The number each hit received from its counter: 1, 2, ... by ``(ts, id)``.
 
-    Copies of a record count once.  Numbering is range-partitioned, so the
-    busiest counter is split over many tasks.
+    Copies of a record count once.  The busiest counter is cut by time and
+    split over many tasks.
     """
     numbered = number_within_groups(
         hits.select(id_col, key, "ts"), [key], ["ts", id_col], out_col="visit_number", distinct=True

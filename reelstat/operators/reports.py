@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.operators.ranking import number_within_groups, top_k_per_group
+from reelstat.operators.ranking import falling, number_within_groups, top_k_per_group
 
 
 def _mean_parts(name: str) -> tuple[Column, Column]:
@@ -143,12 +143,16 @@ RANK_TIE_BREAKERS = ("movie_id", "title", "year")
 def rank_in_genre(tags: DataFrame) -> DataFrame:
     """Every tag row numbered within its genre: score, votes, then tie-breakers.
 
-    Uses the range-partitioned numbering, so the dominant genre is spread over
-    many tasks instead of one.
+    The dominant genre is cut into pieces along that order and spread over many
+    tasks instead of one.
     """
     cols = ["genre", "movie_id", "title", "rating", "year", "votes"]
     numbered = number_within_groups(
-        tags.select(*cols), ["genre"], listing_order(*RANK_TIE_BREAKERS), out_col="rank_in_genre"
+        tags.select(*cols),
+        ["genre"],
+        listing_order(*RANK_TIE_BREAKERS),
+        out_col="rank_in_genre",
+        cut_by=[falling("rating"), falling(votes_or_zero()), *map(F.col, RANK_TIE_BREAKERS)],
     )
     return numbered.select(
         "genre", F.col("rank_in_genre").cast("int").alias("rank_in_genre"), "movie_id", "title", "rating", "year", "votes"

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.ranking import last_value_within_groups, number_within_groups, top_k_per_group
+from reelstat.operators import ranking
+from reelstat.operators.ranking import falling, last_value_within_groups, number_within_groups, top_k_per_group
 
 
 def _skewed_rows(n=3000, seed=7):
@@ -25,7 +27,7 @@ def _skewed_rows(n=3000, seed=7):
 def test_number_within_groups_matches_row_number(spark):
     df = spark.createDataFrame(_skewed_rows(), "id int, g string, score double, value string")
     order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
-    ours = number_within_groups(df, ["g"], order, "n", num_partitions=7)
+    ours = number_within_groups(df, ["g"], order, "n", num_partitions=7, cut_by=[falling("score"), F.col("id")])
     brute = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
     assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
 
@@ -54,21 +56,43 @@ def test_top_k_keeps_k_per_group(spark):
     assert max(r.r for r in got) == 3
 
 
-def test_hot_group_is_spread_over_partitions(spark):
-    from reelstat.operators.ranking import _PART, _range_sorted_and_pinned
-
+@pytest.mark.parametrize("by_score", [False, True])
+def test_hot_group_is_spread_over_pieces(spark, by_score):
     df = spark.createDataFrame(_skewed_rows(6000, seed=1), "id int, g string, score double, value string")
-    pinned = _range_sorted_and_pinned(df, ["g"], ["id"], 8, False)
-    per_part = {r[_PART]: r["n"] for r in pinned.where(F.col("g") == "hot").groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
-    hot_rows = sum(per_part.values())
-    # The hot group holds about two thirds of all rows; no partition may hold all of it.
-    assert len(per_part) >= 4
-    assert max(per_part.values()) < hot_rows / 2
+    order, cut_by = ([F.col("score").desc(), "id"], [falling("score"), F.col("id")]) if by_score else (["id"], None)
+    pieces = ranking._cut_into_pieces(df, ["g"], order, cut_by, 8).where("g = 'hot'").groupBy(ranking._PIECE).count().collect()
+    # The hot group holds about two thirds of all rows; of 32 pieces it fills about 21.
+    assert len(pieces) >= 15
+    assert max(r["count"] for r in pieces) < sum(r["count"] for r in pieces) / 6
+
+
+def test_scans_shuffle_their_rows_once_without_a_checkpoint(spark):
+    df = spark.createDataFrame(_skewed_rows(), "id int, g string, score double, value string")
+    for scanned in (
+        number_within_groups(df, ["g"], ["id"], "n", num_partitions=5, distinct=True),
+        last_value_within_groups(df, ["g"], ["id"], "value", "last", num_partitions=5, distinct=True),
+    ):
+        scanned.collect()
+        plan = scanned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+        assert sorted("ReusedExchange" in line for line in shuffles) == [False, True]
+
+
+def test_numbering_along_a_descending_order(spark):
+    odd = [(n, "hot", score, None) for n, score in enumerate([float("nan"), None, float("inf"), -0.0, 0.0, float("-inf")] * 20, 5000)]
+    df = spark.createDataFrame(_skewed_rows() + odd, "id int, g string, score double, value string")
+    order = [F.col("score").desc(), F.col("id").desc()]
+    ours = number_within_groups(df, ["g"], order, "n", num_partitions=7, cut_by=[falling("score"), falling("id")])
+    brute = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
+    assert sorted(map(str, ours.collect())) == sorted(map(str, brute.collect()))
+    assert number_within_groups(df.limit(0), ["g"], order).count() == 0
+    small = number_within_groups(df, ["g"], order, "n")  # few rows, so one piece
+    assert sorted(map(str, small.collect())) == sorted(map(str, brute.collect()))
 
 
 def test_last_value_exclusive_matches_window(spark):
     df = spark.createDataFrame(_skewed_rows(), "id int, g string, score double, value string")
-    ours = last_value_within_groups(df, ["g"], [F.col("id").desc()], "value", "prev", num_partitions=6, inclusive=False)
+    ours = last_value_within_groups(df, ["g"], [F.col("id").desc()], "value", "prev", num_partitions=6, inclusive=False, cut_by=[falling("id")])
     w = Window.partitionBy("g").orderBy(F.col("id").desc()).rowsBetween(Window.unboundedPreceding, -1)
     brute = df.withColumn("prev", F.last("value", ignorenulls=True).over(w))
     assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
