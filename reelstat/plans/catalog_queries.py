@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import cleaning, profiling, reports, schema, text
+from reelstat.operators import cleaning, profiling, reports, schema, score_estimates, text
 from reelstat.sources.readers import read_table
 
 LISTINGS = "movie_listings"
@@ -239,3 +239,11 @@ def listing_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def synopsis_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies over the synopses of all crawled listings."""
     return text.word_counts(raw_listings(spark, tables_dir), text_col="synopsis")
+
+
+# Estimates ---------------------------------------------------------------------------
+
+
+def missing_score_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimated score for every crawled page that has none."""
+    return score_estimates.estimate_missing(raw_listings(spark, tables_dir))
