@@ -5,13 +5,18 @@ reveals one if, over the whole corpus, it stands near that entity far more
 often than near others: the information log2 P(entity | word) / P(entity) that
 the word discloses exceeds a threshold.  Such words are removed from the
 documents that mention the entity, too.
+
+Keys, tokens and passwords follow no pattern of their own.  They are told from
+words and names by how unpredictable their characters are.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log2
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,8 +35,13 @@ CARD = regex.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = regex.compile(r"[0-9@]")
 WORD = regex.compile(r"\p{L}{3,}")
+UNBROKEN = regex.compile(r"[A-Za-z0-9_]{20,}+")
+DIGITS = regex.compile(r"[0-9]++")
 
-KINDS = ("email", "ip", "card", "phone", "term")
+ENTITIES = ("email", "ip", "card", "phone")
+KINDS = (*ENTITIES, "secret", "term")
+#: Least information per character of a secret, in bits: random hex digits have over 3, a repeated syllable has fewer.
+SECRET_BITS = 3.0
 #: Documents whose revealing words are sent to every task; if there are more, they are joined by shuffle.
 BROADCAST_ROWS = 50_000
 
@@ -68,6 +78,22 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def is_secret(token: str) -> bool:
+    """Whether digits stand all over the token, at least one group per 16 characters, and its characters are hard to predict."""
+    if not regex.search("[A-Za-z]", token) or 16 * len(DIGITS.findall(token)) < len(token) + 16:
+        return False
+    shares = [count / len(token) for count in Counter(token).values()]
+    return -sum(share * log2(share) for share in shares) >= SECRET_BITS
+
+
+def find_secrets(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Kind, start and end of each secret outside the spans ``taken``."""
+    if not HINT.search(text):
+        return []
+    found = [match.span() for match in UNBROKEN.finditer(text) if is_secret(match[0])]
+    return [("secret", start, end) for start, end in found if not any(first < end and start < last for _, first, last in taken)]
+
+
 def neighbours(text: str, words: list[tuple[int, int]], start: int, end: int, reach: int) -> list[str]:
     """The lower-cased words next to a span, at most ``reach`` on each side, nearest first.
 
@@ -138,7 +164,7 @@ def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
 def protect(documents: DataFrame, rule: Disclosure | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with ``pii_spans`` (kind, start, end in characters) and the text with them masked, ``sanitised``.
 
-    Spans come by kind (email, ip, card, phone, term), then by place; those of
+    Spans come by kind (email, ip, card, phone, secret, term), then by place; those of
     different kinds may overlap.  A null text has no spans and stays null, an
     empty one stays empty.  Documents with a null key keep only their own
     entities' spans.  Columns named like the results are replaced.
@@ -155,6 +181,7 @@ def protect(documents: DataFrame, rule: Disclosure | None = None, key: str = "do
         spans, texts = [], []
         for value, terms in zip(both.field("text").to_pylist(), both.field("words").to_pylist()):
             found = find_entities(value or "")
+            found += find_secrets(value or "", found)
             if terms:
                 found += _terms(value, set(terms), found)
             spans.append([dict(zip(("kind", "start", "end"), one)) for one in found])

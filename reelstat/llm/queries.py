@@ -96,10 +96,10 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much personal data of each kind it has, and where."""
     found = personal_data.protect(table(spark, folder, "documents").select("doc_id", "text"))
-    base = F.filter("pii_spans", lambda span: span["kind"] != "term")
+    base = F.filter("pii_spans", lambda span: span["kind"].isin(*personal_data.ENTITIES))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.col("pii_spans.kind")
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS[:4]]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.ENTITIES]
     return found.select("doc_id", *counts, digest(joined(base)).alias("base_sha256"), joined(F.col("pii_spans")).alias("spans"))
 
 
