@@ -37,6 +37,9 @@ PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 10
 #: One task sorts this many rows in about a second; smaller pieces would cost more than they save.
 LEAST_PIECE_ROWS = 250_000
+#: Rows that a piece, and on average a task, has at most, however few shuffle partitions there are: a task sorts them in memory.
+MOST_PIECE_ROWS = 500_000
+MOST_TASK_ROWS = 1_000_000
 
 
 def _sort_key(c: Column | str) -> Column:
@@ -73,11 +76,13 @@ def _cut_into_pieces(
     order_cols: Sequence[Column | str],
     cut_by: Sequence[Column] | None,
     num_partitions: int | None,
-) -> DataFrame:
-    """``df`` with the number of each row's piece and whether its group is cut at all.
+) -> tuple[DataFrame, list]:
+    """``df`` with the number of each row's piece and whether its group is cut at all, and how to repartition it.
 
     There are four pieces per shuffle partition, but none is planned smaller
-    than ``LEAST_PIECE_ROWS`` unless ``num_partitions`` asks for it.
+    than ``LEAST_PIECE_ROWS`` unless ``num_partitions`` asks for it, or larger
+    than ``MOST_PIECE_ROWS``.  Many rows are dealt to more partitions than the
+    session's, so that the memory of a task doesn't grow with them.
     """
     if cut_by is None:
         cut_by = [F.col(c) for c in takewhile(lambda c: isinstance(c, str), order_cols)]
@@ -87,9 +92,12 @@ def _cut_into_pieces(
     places = df.select(place.alias("place"))
     rows = places.count()
     if not num_partitions:
-        pieces = min(pieces, rows // LEAST_PIECE_ROWS)
+        pieces = max(min(pieces, rows // LEAST_PIECE_ROWS), rows // MOST_PIECE_ROWS)
+    tasks = -(-rows // MOST_TASK_ROWS)
+    deal = [*([tasks] if tasks > default_parallelism(df.sparkSession) else []), _PIECE, *group_cols]
+    whole = df.withColumn(_PIECE, F.lit(0)).withColumn(_IS_CUT, F.lit(False))
     if pieces < 2:
-        return df.withColumn(_PIECE, F.lit(0)).withColumn(_IS_CUT, F.lit(False))
+        return whole, deal
     share = min(1.0, pieces * SAMPLES_PER_PIECE / max(rows, 1))
     sampled = F.sort_array(F.collect_list("place"))
     step = F.greatest(F.floor(F.size(sampled) / F.lit(pieces)), F.lit(1))
@@ -100,14 +108,14 @@ def _cut_into_pieces(
     often = Counter(json.dumps(cut["group"]) for cut in cuts)
     cuts = [cut for cut in cuts if often[json.dumps(cut["group"])] > 1]
     if not cuts:
-        return df.withColumn(_PIECE, F.lit(0)).withColumn(_IS_CUT, F.lit(False))
+        return whole, deal
     # The optimizer parses this constant once.  A row's piece is found by halving: the number of cuts at or before it.
     known = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
     first_of_group = [n for n, cut in enumerate(cuts) if n == 0 or cut["group"] != cuts[n - 1]["group"]]
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))])
     piece = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= place, at + step).otherwise(at))
     marked = df.withColumn(_IS_CUT, group.isin([F.get(known, F.lit(n))["group"] for n in first_of_group]))
-    return marked.withColumn(_PIECE, F.when(F.col(_IS_CUT), piece).otherwise(0))
+    return marked.withColumn(_PIECE, F.when(F.col(_IS_CUT), piece).otherwise(0)), deal
 
 
 def _join_carry(rows: DataFrame, carry: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -139,16 +147,17 @@ def number_within_groups(
     ``order_cols`` begins with.  Give them if the order begins otherwise, with
     :func:`falling` for descending numbers: rows equal in all of them stay together.
     """
-    rows = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions)
+    rows, deal = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions)
     if distinct:
         # The count reads the rows' own shuffle: both use all columns, and the condition on the sum stays behind it.
-        rows = rows.repartition(_PIECE, *group_cols).distinct()
+        rows = rows.repartition(*deal).distinct()
     counts = rows.groupBy(_PIECE, *group_cols).agg(F.count("*").alias("__n"), F.bool_or(_IS_CUT).alias("__cut")) if distinct else (
         rows.where(_IS_CUT).groupBy(_PIECE, *group_cols).agg(F.count("*").alias("__n"), F.lit(True).alias("__cut"))
     )
     before = Window.partitionBy(*group_cols).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     carry = counts.where("__cut").withColumn("__carry", F.sum("__n").over(before))
     within = Window.partitionBy(_PIECE, *group_cols).orderBy(*[_sort_key(c) for c in order_cols])
+    rows = rows if distinct else rows.repartition(*deal)
     joined = _join_carry(rows.withColumn("__number", F.row_number().over(within)), carry, group_cols)
     number = F.col("__number") + F.coalesce("__carry", F.lit(0))
     return joined.select(*[F.col(c) for c in df.columns], number.cast("long").alias(out_col))
@@ -173,7 +182,8 @@ def last_value_within_groups(
     without sending a whole group to one task.  For ``cut_by`` see
     :func:`number_within_groups`.
     """
-    rows = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions).repartition(_PIECE, *group_cols)
+    rows, deal = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions)
+    rows = rows.repartition(*deal)
     if distinct:
         rows = rows.distinct()
     within = Window.partitionBy(_PIECE, *group_cols).orderBy(*[_sort_key(c) for c in order_cols])

@@ -96,3 +96,17 @@ def test_last_value_exclusive_matches_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("id").desc()).rowsBetween(Window.unboundedPreceding, -1)
     brute = df.withColumn("prev", F.last("value", ignorenulls=True).over(w))
     assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
+
+
+def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    """However few shuffle partitions there are, a task gets a bounded number of rows, of a hot group too."""
+    monkeypatch.setattr(ranking, "MOST_PIECE_ROWS", 50)
+    monkeypatch.setattr(ranking, "MOST_TASK_ROWS", 100)
+    df = spark.createDataFrame(_skewed_rows(), "id int, g string, score double, value string").drop("score", "value")
+    numbered = number_within_groups(df, ["g"], ["id"], "n", distinct=True).persist()
+    assert sorted(map(tuple, numbered.select("id", "n").collect())) == sorted(
+        map(tuple, df.select("id", F.row_number().over(Window.partitionBy("g").orderBy("id"))).collect())
+    )
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 16 and max(sizes) < 500
+    numbered.unpersist()
