@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.ranking import top_k_per_group
-from reelstat.session import work_location
+from reelstat.session import default_parallelism, work_location
 
 AXES = 12
 STEPS = 3
@@ -28,6 +28,8 @@ STEPS = 3
 ITEMS_AT_ONCE = 500_000
 #: Scores of clients and items that a task computes at a time.
 SCORES_AT_ONCE = 4_000_000
+#: Scores that a task computes in all, on average: well under a minute of work.
+SCORES_PER_TASK = 1_000_000_000
 
 
 def page_visits(hits: DataFrame, prefix: str = "page:/movie/") -> DataFrame:
@@ -115,6 +117,9 @@ def recommend(visits: DataFrame, k: int = 10) -> DataFrame:
     clients, items = spark.read.parquet(f"{folder}/clients"), spark.read.parquet(f"{folder}/items")
     # Twice as many blocks as would do if all were equal, so that none is over the limit.
     blocks = 1 if (count := items.count()) <= ITEMS_AT_ONCE else -(-2 * count // ITEMS_AT_ONCE)
+    # Clients take little room in files for the work that they make, so they are dealt out by that work.
+    tasks = -(-clients.count() * count // (blocks * SCORES_PER_TASK))
+    clients = clients.repartition(max(tasks, default_parallelism(spark)), "client")
     for block in range(blocks):
         part = _best_unopened(spark, clients, items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block), axes, k)
         best = part if block == 0 else best.union(part)

@@ -80,3 +80,14 @@ def test_few_and_no_visits(spark):
     assert lists_of(recommendations.recommend(visits)).keys() == {"a", "b", "c"}
     assert set(lists_of(recommendations.recommend(visits))["b"]) == {"2", "3"}
     assert recommendations.recommend(visits.limit(0)).collect() == []
+
+
+def test_clients_are_dealt_out_by_their_work(spark, monkeypatch):
+    """The clients of a small file are many tasks' work if there are many items."""
+    seen = []
+    choose = recommendations._best_unopened
+    monkeypatch.setattr(recommendations, "SCORES_PER_TASK", 100)
+    monkeypatch.setattr(recommendations, "_best_unopened", lambda spark, clients, *rest: seen.append(clients.rdd.getNumPartitions()) or choose(spark, clients, *rest))
+    visits = [(f"c{c}", f"{(c + m) % 60}") for c in range(60) for m in range(5)]
+    found = lists_of(recommendations.recommend(spark.createDataFrame(visits, "client string, item string")))
+    assert seen == [36] and all(len(items) == 10 for items in found.values())
