@@ -52,6 +52,18 @@ def test_visit_totals_stream_equals_batch(spark, scratch):
     assert got == sorted(tuple(r) for r in keyed_state.count_by_key(hits).collect())
 
 
+def test_remembered_hits_are_kept_on_disk(spark, scratch):
+    hits = _hits(spark, n=50)
+    hits.write.parquet(f"{scratch}/hits")
+    for start in (service_streams.start_visit_count_stream, service_streams.start_hits_per_minute_stream):
+        stream = spark.readStream.schema(hits.schema).parquet(f"{scratch}/hits")
+        query = start(spark, stream, f"{scratch}/{start.__name__}", f"{scratch}/{start.__name__}-checkpoint", available_now=True, buckets=2)
+        query.awaitTermination()
+        operators = query.recentProgress[0].stateOperators
+        assert len(operators) == 2 and all(any(name.startswith("rocksdb") for name in one.customMetrics) for one in operators)
+    assert all(spark.conf.get(name, None) is None for name in service_streams.STATE_ON_DISK)
+
+
 def test_hits_per_minute_stream_counts_late_hits(spark, scratch):
     hits = _hits(spark, seed=5)
     path = f"{scratch}/per_minute"
