@@ -76,13 +76,13 @@ def _cut_into_pieces(
     order_cols: Sequence[Column | str],
     cut_by: Sequence[Column] | None,
     num_partitions: int | None,
-) -> tuple[DataFrame, list]:
-    """``df`` with the number of each row's piece and whether its group is cut at all, and how to repartition it.
+    rows: int | None = None,
+) -> DataFrame:
+    """``df``, of ``rows`` rows if that is known, with the number of each row's piece and whether its group is cut at all.
 
     There are four pieces per shuffle partition, but none is planned smaller
     than ``LEAST_PIECE_ROWS`` unless ``num_partitions`` asks for it, or larger
-    than ``MOST_PIECE_ROWS``.  Many rows are dealt to more partitions than the
-    session's, so that the memory of a task doesn't grow with them.
+    than ``MOST_PIECE_ROWS``.
     """
     if cut_by is None:
         cut_by = [F.col(c) for c in takewhile(lambda c: isinstance(c, str), order_cols)]
@@ -90,14 +90,12 @@ def _cut_into_pieces(
     place = F.struct(group.alias("group"), *[c.alias(f"p{n}") for n, c in enumerate(cut_by)])
     pieces = PIECES_PER_PARTITION * (num_partitions or default_parallelism(df.sparkSession))
     places = df.select(place.alias("place"))
-    rows = places.count()
+    rows = places.count() if rows is None else rows
     if not num_partitions:
         pieces = max(min(pieces, rows // LEAST_PIECE_ROWS), rows // MOST_PIECE_ROWS)
-    tasks = -(-rows // MOST_TASK_ROWS)
-    deal = [*([tasks] if tasks > default_parallelism(df.sparkSession) else []), _PIECE, *group_cols]
     whole = df.withColumn(_PIECE, F.lit(0)).withColumn(_IS_CUT, F.lit(False))
     if pieces < 2:
-        return whole, deal
+        return whole
     share = min(1.0, pieces * SAMPLES_PER_PIECE / max(rows, 1))
     sampled = F.sort_array(F.collect_list("place"))
     step = F.greatest(F.floor(F.size(sampled) / F.lit(pieces)), F.lit(1))
@@ -108,14 +106,20 @@ def _cut_into_pieces(
     often = Counter(json.dumps(cut["group"]) for cut in cuts)
     cuts = [cut for cut in cuts if often[json.dumps(cut["group"])] > 1]
     if not cuts:
-        return whole, deal
+        return whole
     # The optimizer parses this constant once.  A row's piece is found by halving: the number of cuts at or before it.
     known = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
     first_of_group = [n for n, cut in enumerate(cuts) if n == 0 or cut["group"] != cuts[n - 1]["group"]]
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))])
     piece = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= place, at + step).otherwise(at))
     marked = df.withColumn(_IS_CUT, group.isin([F.get(known, F.lit(n))["group"] for n in first_of_group]))
-    return marked.withColumn(_PIECE, F.when(F.col(_IS_CUT), piece).otherwise(0)), deal
+    return marked.withColumn(_PIECE, F.when(F.col(_IS_CUT), piece).otherwise(0))
+
+
+def _dealing(df: DataFrame, group_cols: Sequence[str], rows: int) -> list:
+    """How to repartition pieces: many rows go to more partitions than the session's, so that a task's memory doesn't grow."""
+    tasks = -(-rows // MOST_TASK_ROWS)
+    return [*([tasks] if tasks > default_parallelism(df.sparkSession) else []), _PIECE, *group_cols]
 
 
 def _join_carry(rows: DataFrame, carry: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -147,7 +151,8 @@ def number_within_groups(
     ``order_cols`` begins with.  Give them if the order begins otherwise, with
     :func:`falling` for descending numbers: rows equal in all of them stay together.
     """
-    rows, deal = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions)
+    count = df.count()
+    rows, deal = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions, count), _dealing(df, group_cols, count)
     if distinct:
         # The count reads the rows' own shuffle: both use all columns, and the condition on the sum stays behind it.
         rows = rows.repartition(*deal).distinct()
@@ -182,7 +187,8 @@ def last_value_within_groups(
     without sending a whole group to one task.  For ``cut_by`` see
     :func:`number_within_groups`.
     """
-    rows, deal = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions)
+    count = df.count()
+    rows, deal = _cut_into_pieces(df, group_cols, order_cols, cut_by, num_partitions, count), _dealing(df, group_cols, count)
     rows = rows.repartition(*deal)
     if distinct:
         rows = rows.distinct()
