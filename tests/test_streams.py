@@ -64,6 +64,17 @@ def test_remembered_hits_are_kept_on_disk(spark, scratch):
     assert all(spark.conf.get(name, None) is None for name in service_streams.STATE_ON_DISK)
 
 
+def test_totals_pass_through_the_state_once(spark, scratch):
+    hits = _hits(spark, n=60)
+    for part in (hits.where("hit_id < 30"), hits.where("hit_id >= 30")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/hits")
+    stream = spark.readStream.schema(hits.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/hits")
+    query = service_streams.start_visit_count_stream(spark, stream, f"{scratch}/totals", f"{scratch}/checkpoint", available_now=True, buckets=2)
+    query.awaitTermination()
+    remembered = [min(one.numRowsUpdated for one in progress.stateOperators if one.operatorName == "dedupe") for progress in query.recentProgress]
+    assert remembered == [30, 30]
+
+
 def test_hits_per_minute_stream_counts_late_hits(spark, scratch):
     hits = _hits(spark, seed=5)
     path = f"{scratch}/per_minute"
