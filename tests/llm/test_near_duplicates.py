@@ -80,6 +80,13 @@ def test_levels_tell_how_common_shingles_are(spark):
     assert alone == [0] and twice == [1] and often[0] > 1 and without == [[], []]
 
 
+def test_levels_of_few_texts_take_little_room(spark):
+    """They pass through the driver, so their size follows the texts."""
+    rows = [(f"made up text number {n} of a few",) for n in range(200)]
+    _, parts = near_duplicates.packed_levels(spark.createDataFrame(rows, "text string"))
+    assert 0 < sum(map(len, parts.values())) < 100_000
+
+
 def test_search_over_lists():
     random = np.random.default_rng(1)
     sets = [np.unique(random.integers(0, 60, size)) for size in random.integers(1, 60, 200)]
