@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,8 @@ BUCKET = "bucket"
 DAY = "day"
 DEFAULT_BUCKETS = None
 VERSION = "version"
+#: What Spark calls the partition of rows without a value in the column.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 #: Version folders that this process wrote; it removes them once they are out of use, and no others.
 _written: set[str] = set()
 
@@ -134,15 +136,16 @@ def table_buckets(spark: SparkSession, path: str) -> int | None:
     return contents and contents.buckets
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """The table with its partition columns."""
+def _read(spark: SparkSession, path: str, only: set[str] | None = None) -> DataFrame:
+    """The table with its partition columns; if ``only`` names partitions, no others."""
     contents = _contents(spark, path)
     if contents is None:
         raise FileNotFoundError(f"no keyed table at {path}")
     schema, base = StructType.fromJson(contents.columns), path.rstrip("/")
-    if not contents.parts:
+    parts = {part: version for part, version in contents.parts.items() if only is None or part in only}
+    if not parts:
         return spark.createDataFrame([], schema)
-    folders = [f"{base}/{VERSION}={version}/{part}" for part, version in contents.parts.items()]
+    folders = [f"{base}/{VERSION}={version}/{part}" for part, version in parts.items()]
     return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(schema.names)
 
 
@@ -247,3 +250,34 @@ def upsert(
     merged = _partitioned(merged.select(*columns), bucket_cols, buckets, day_col)
     written = _write_version(merged, path, part_cols)
     _replace(spark, path, before, buckets, merged.schema, (before.parts if before else {}) | written)
+
+
+def replace_rows(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    kept: Callable[[DataFrame], DataFrame],
+    bucket_cols: Sequence[str],
+    buckets: int | None = DEFAULT_BUCKETS,
+    day_col: str | None = None,
+) -> None:
+    """Write ``updates`` into the keyed table at ``path`` (created if absent), in place of the rows they outdate.
+
+    Of the stored rows in the partitions that get updates, ``kept`` picks those
+    that stay.  For updates that replace whole ranges of rows this is cheaper
+    than :func:`upsert`, which looks up every key.  ``updates`` are read twice
+    and must be one per key; ``bucket_cols`` and ``day_col`` are those of :func:`upsert`.
+    """
+    part_cols = [BUCKET, DAY] if day_col else [BUCKET]
+    before = _contents(spark, path)
+    buckets = _resolve_buckets(spark, path, before, buckets)
+    rows = _partitioned(updates, bucket_cols, buckets, day_col)
+    schema = rows.schema
+    if before:
+        # The table's contents list its partitions, too, so these are never many.
+        folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE))) for c in part_cols])
+        touched = {row.folder for row in rows.select(*part_cols).distinct().select(folder.alias("folder")).collect()}
+        if touched & before.parts.keys():
+            rows = rows.unionByName(kept(_read(spark, path, touched)).select(*rows.columns))
+    written = _write_version(rows, path, part_cols)
+    _replace(spark, path, before, buckets, schema, (before.parts if before else {}) | written)

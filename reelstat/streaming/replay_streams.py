@@ -11,10 +11,9 @@ recomputes its tail from first onwards, with the batch-independent skew-safe
 scans.  Tables are partitioned by (key bucket, UTC day), so reads and rewrites
 touch only the buckets of touched keys and the days from first onwards.
 
-Answers are written before the summary, every stored hit remembers the
-batch that first stored it, and keys whose summary already records a batch
-are skipped: a micro-batch replayed after a failure, even one whose summary
-write was lost, leaves the same tables.
+Answers are written before the summary, and keys whose summary already
+records a batch are skipped: a micro-batch replayed after a failure, even one
+whose summary write was lost, leaves the same tables.
 """
 
 from __future__ import annotations
@@ -45,12 +44,14 @@ def _event_key(ts: str, kind: Column, event_id: str) -> Column:
 
 def _firsts(new: DataFrame, key: str, first: Column, buckets: int) -> tuple[DataFrame, dict]:
     """Earliest new record per touched key, with its bucket and day, and the
-    pruning bounds over all of them (touched buckets are at most ``buckets``)."""
+    pruning bounds over all of them (touched buckets are at most ``buckets``).
+    ``first`` orders the records by ``ts`` before all else.  The table is kept
+    until the caller unpersists it."""
     starts = (
         new.groupBy(key)
-        .agg(F.min(first).alias("__first"))
-        .withColumn("__first_day", day_of(F.col("__first.ts")))
+        .agg(F.min(first).alias("__first"), day_of(F.min("ts")).alias("__first_day"))
         .withColumn(BUCKET, bucket_of([key], buckets))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     bounds = starts.agg(
         F.min("__first_day").alias("min_day"),
@@ -96,8 +97,9 @@ def apply_read_batch(
         buckets,
     )
     event_key = _event_key("ts", F.col("kind"), "event_id")
-    starts, bounds = _firsts(new, "kv_key", event_key, n)
+    firsts, bounds = _firsts(new, "kv_key", event_key, n)
     if bounds["min_day"] is None:
+        firsts.unpersist()
         new.unpersist()
         return
     latest_new = new.groupBy("kv_key").agg(
@@ -106,7 +108,7 @@ def apply_read_batch(
             "__last_new_write"
         ),
     )
-    starts = starts.join(latest_new, "kv_key")
+    starts = firsts.join(latest_new, "kv_key")
     if keyed_tables.table_exists(spark, summary_path):
         summary = _touched(keyed_tables.read_partitions(spark, summary_path), bounds).drop(BUCKET)
         starts = starts.join(summary, "kv_key", "left")
@@ -172,6 +174,7 @@ def apply_read_batch(
     )
     keyed_tables.upsert(spark, summary_path, summary_rows, ["kv_key"], (), n)
     pending.unpersist()
+    firsts.unpersist()
     new.unpersist()
 
 
@@ -213,84 +216,80 @@ def apply_hit_batch(
 ) -> None:
     """Fold one batch of hits into the hit-number table and its counter summary.
 
-    ``numbers_path`` holds ``hit_id, counter, ts, visit_number`` (plus the id
-    of the batch that first stored the hit), partitioned by counter bucket and
-    UTC day; ``summary_path`` holds per counter its total, its greatest
-    ``(ts, hit_id)`` and the last batch applied.  A counter whose new hits all
-    come after its stored ones takes its carry-in from the summary and touches
-    no stored hit; only a counter with late hits reads its stored hits from
-    the earliest late hit onwards and renumbers them.  The numbers are written
-    before the summary, and a counter whose summary already records this batch
-    is skipped, so a batch replayed after a failure changes nothing twice.
+    ``numbers_path`` holds ``hit_id, counter, ts, visit_number``, partitioned
+    by counter bucket and UTC day; ``summary_path`` holds per counter its
+    total, its greatest ``ts`` and the last batch applied.  A counter whose new
+    hits all come after its stored ones takes its carry-in from the summary;
+    only a counter with late hits reads its stored hits from the earliest late
+    hit onwards and renumbers them, from the least number they had.  That is
+    the same before and after the batch is stored, so a batch replayed after a
+    failure changes nothing twice.  The numbers are written before the summary,
+    and a counter whose summary already records this batch is skipped.
+
+    A counter's hits from its earliest new one onwards are replaced as a whole,
+    so no stored hit is looked up by its id.
     """
-    new = batch.select("hit_id", "counter", "ts").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    new = batch.select("hit_id", "counter", "ts").persist(StorageLevel.MEMORY_AND_DISK)
     numbers_exist = keyed_tables.table_exists(spark, numbers_path)
     n = keyed_tables.table_buckets(spark, numbers_path) if numbers_exist else None
     n = n or buckets or default_parallelism(spark)
-    hit_key = F.struct("ts", "hit_id")
-    starts, bounds = _firsts(new, "counter", hit_key, n)
+    firsts, bounds = _firsts(new, "counter", F.col("ts"), n)
     if bounds["min_day"] is None:
+        firsts.unpersist()
         new.unpersist()
         return
-    starts = starts.join(new.groupBy("counter").agg(F.max(hit_key).alias("__last_new")), "counter")
     if keyed_tables.table_exists(spark, summary_path):
         summary = _touched(keyed_tables.read_partitions(spark, summary_path), bounds).drop(BUCKET)
-        starts = starts.join(summary, "counter", "left")
+        starts = firsts.join(summary, "counter", "left")
     else:
         starts = (
-            starts.withColumn("total", F.lit(None).cast("long"))
-            .withColumn("last_key", F.lit(None).cast(starts.schema["__first"].dataType))
+            firsts.withColumn("total", F.lit(None).cast("long"))
+            .withColumn("last_ts", F.lit(None).cast("timestamp"))
             .withColumn("applied_batch", F.lit(None).cast("long"))
         )
-    pending = starts.where(F.col("applied_batch").isNull() | (F.col("applied_batch") < batch_id))
-    pending = pending.withColumn("__late", F.col("last_key").isNotNull() & (F.col("__first") <= F.col("last_key")))
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = new.join(pending.select("counter"), "counter", "left_semi")
-    prior = spark.createDataFrame([], "hit_id long, counter string, ts timestamp, first_batch long")
-    late_bounds = pending.where("__late").agg(F.min("__first_day").alias("d")).first()["d"]
-    if numbers_exist and late_bounds is not None:
-        late = pending.where("__late").select("counter", "__first")
+    starts = (
+        starts.withColumn("__applied", F.coalesce(F.col("applied_batch") >= batch_id, F.lit(False)))
+        .withColumn("__late", ~F.col("__applied") & F.coalesce(F.col("__first") <= F.col("last_ts"), F.lit(False)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    found = starts.agg(F.min(F.when(F.col("__late"), F.col("__first_day"))).alias("late_day"), F.bool_or("__applied").alias("replayed")).first()
+    pending = starts.where(~F.col("__applied"))
+    tail = new.join(pending.select("counter"), "counter", "left_semi").select(*new.columns) if found["replayed"] else new
+    base = pending.select("counter", F.coalesce("total", F.lit(0)).alias("__base"))
+    prior = None
+    if numbers_exist and found["late_day"] is not None:
         prior = (
             _touched(keyed_tables.read_partitions(spark, numbers_path), bounds)
-            .where(F.col(DAY) >= late_bounds)
-            .join(late, "counter")
-            .where((hit_key >= F.col("__first")) & (F.col("first_batch") < batch_id))
-            .select("hit_id", "counter", "ts", "first_batch")
+            .where(F.col(DAY) >= found["late_day"])
+            .join(pending.where("__late").select("counter", "__first"), "counter")
+            .where(F.col("ts") >= F.col("__first"))
+            .select("hit_id", "counter", "ts", "visit_number")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-    prior = prior.persist(StorageLevel.MEMORY_AND_DISK)
-    prior_count = prior.groupBy("counter").agg(F.count(F.lit(1)).alias("__prior"))
-    base = pending.join(prior_count, "counter", "left").select(
-        "counter",
-        (F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("__prior"), F.lit(0))).alias("__base"),
-        "last_key",
-        "__last_new",
-    )
-    stored_first = prior.select("hit_id", "first_batch").distinct()
-    tail = prior.select("hit_id", "counter", "ts").unionByName(fresh)
+        tail = tail.unionByName(prior.drop("visit_number"))
+        least = prior.groupBy("counter").agg(F.min("visit_number").alias("__least"))
+        base = base.join(least, "counter", "left").select("counter", F.coalesce(F.col("__least") - 1, "__base").alias("__base"))
     numbered = (
         keyed_state.running_count(tail)
         .join(base, "counter")
-        .join(stored_first, "hit_id", "left")
-        .select(
-            "hit_id",
-            "counter",
-            "ts",
-            (F.col("visit_number") + F.col("__base")).alias("visit_number"),
-            F.coalesce(F.col("first_batch"), F.lit(batch_id).cast("long")).alias("first_batch"),
-        )
+        .select("hit_id", "counter", "ts", (F.col("visit_number") + F.col("__base")).alias("visit_number"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    keyed_tables.upsert(spark, numbers_path, numbered, ["hit_id"], (), n, bucket_cols=["counter"], day_col="ts")
-    totals = numbered.groupBy("counter").agg(F.max("visit_number").alias("total"))
-    summary_rows = totals.join(base, "counter").select(
-        "counter",
-        "total",
-        F.greatest(F.col("last_key"), F.col("__last_new")).alias("last_key"),
+
+    def before_tail(stored: DataFrame) -> DataFrame:
+        began = stored.join(pending.select("counter", "__first"), "counter", "left")
+        return began.where(F.col("__first").isNull() | (F.col("ts") < F.col("__first")))
+
+    keyed_tables.replace_rows(spark, numbers_path, numbered, before_tail, ["counter"], n, day_col="ts")
+    summary_rows = numbered.groupBy("counter").agg(
+        F.max("visit_number").alias("total"),
+        F.max("ts").alias("last_ts"),
         F.lit(batch_id).cast("long").alias("applied_batch"),
     )
     keyed_tables.upsert(spark, summary_path, summary_rows, ["counter"], (), n)
-    for frame in (numbered, prior, pending, new):
-        frame.unpersist()
+    for frame in (numbered, prior, starts, firsts, new):
+        if frame is not None:
+            frame.unpersist()
 
 
 def start_hit_numbers_stream(

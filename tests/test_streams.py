@@ -182,6 +182,26 @@ def test_hit_batches_survive_replay(spark, scratch):
     assert current() == expected
 
 
+def test_numbered_hits_are_not_dealt_out_by_id(spark, scratch, monkeypatch):
+    from reelstat.streaming import replay_streams
+
+    plans, write = [], keyed_tables._write_version
+
+    def noting_plan(rows, path, part_cols):
+        if path.endswith("/numbers"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path, part_cols)
+
+    monkeypatch.setattr(keyed_tables, "_write_version", noting_plan)
+    hits = _hits(spark, n=200, seed=17).drop("received_at")
+    for batch_id in (0, 1):  # the second batch holds hits earlier than stored ones
+        part = hits.where(F.col("hit_id") % 2 == batch_id)
+        replay_streams.apply_hit_batch(spark, f"{scratch}/numbers", f"{scratch}/summary", part, batch_id, 4)
+    assert len(plans) == 2 and not any("hashpartitioning(hit_id" in plan for plan in plans)
+    got = keyed_tables.read_keyed_table(spark, f"{scratch}/numbers").select("hit_id", "counter", "ts", "visit_number")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, keyed_state.running_count(hits).collect()))
+
+
 def test_read_batches_survive_replay(spark, scratch):
     import shutil
 
